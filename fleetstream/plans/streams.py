@@ -28,12 +28,23 @@ RUN_DATE = dt.date(2026, 1, 5)
 SINK_COLUMNS = ["source_partition", "source_offset", "key", "value"]
 
 
+def _spread(path: str) -> int | None:
+    """Tasks per micro-batch for a topic table that scans into fewer tasks than cores."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    want = spark.sparkContext.defaultParallelism
+    return want if spark.read.parquet(path).rdd.getNumPartitions() < want else None
+
+
 def _raw(folder: str, **kw) -> Topic:
-    return Topic(path=table_path(folder, RAW), **kw)
+    path = table_path(folder, RAW)
+    return Topic(path=path, min_partitions=_spread(path), **kw)
 
 
 def _stage(folder: str, **kw) -> Topic:
-    return Topic(path=table_path(folder, STAGE), **kw)
+    path = table_path(folder, STAGE)
+    return Topic(path=path, min_partitions=_spread(path), **kw)
 
 
 def _run(query) -> None:

@@ -45,19 +45,29 @@ def read_topic(
     *,
     brokers: str | None = None,
     topic: str | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """All retained records of a topic, from the earliest offset, as one batch.
 
-    Nothing is filtered, decoded or deduplicated.
+    Nothing is filtered, decoded or deduplicated. Parsing costs far more
+    than reading, so when the scan yields fewer tasks than `min_partitions`
+    (default: the cluster's parallelism), as for one large row group or a
+    one-partition topic, the records are spread round-robin first. A large
+    table scans into many more tasks and is left as it is, with no shuffle.
     """
+    want = min_partitions or spark.sparkContext.defaultParallelism
     if brokers:
         df = (
             _kafka_reader(spark.read, brokers, topic, "earliest", None)
             .option("endingOffsets", "latest")
+            .option("minPartitions", str(want))
             .load()
         )
         return _envelope(df)
-    return spark.read.schema(schemas.ENVELOPE).parquet(path)
+    df = spark.read.schema(schemas.ENVELOPE).parquet(path)
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def read_topic_stream(
@@ -69,6 +79,7 @@ def read_topic_stream(
     start: str = "earliest",
     max_files_per_batch: int | None = None,
     max_records_per_batch: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A topic as a stream of envelope records.
 
@@ -76,18 +87,24 @@ def read_topic_stream(
     checkpoint yet; a restart always resumes from the checkpoint. For file
     topics, see `streaming.runner.skip_existing` for the latest behaviour.
     Batch size can be capped with `max_records_per_batch` (Kafka) or
-    `max_files_per_batch` (files).
+    `max_files_per_batch` (files). `min_partitions` spreads each micro-batch
+    over at least that many tasks (Kafka splits offset ranges; files are
+    spread round-robin), for topics with fewer partitions than cores.
     """
     if brokers:
-        df = _kafka_reader(spark.readStream, brokers, topic, start, max_records_per_batch).load()
-        return _envelope(df)
+        reader = _kafka_reader(spark.readStream, brokers, topic, start, max_records_per_batch)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        return _envelope(reader.load())
     reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        df = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        df = reader.parquet(path)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -32,6 +32,7 @@ class Topic:
     start: str = "earliest"
     max_files_per_batch: int | None = None
     max_records_per_batch: int | None = None
+    min_partitions: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return read_topic_stream(
@@ -42,6 +43,7 @@ class Topic:
             start=self.start,
             max_files_per_batch=self.max_files_per_batch,
             max_records_per_batch=self.max_records_per_batch,
+            min_partitions=self.min_partitions,
         )
 
 
@@ -92,7 +94,7 @@ def _process_path(
     outputs: Outputs,
     label: str,
 ) -> None:
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = slim(batch, path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = build_output(batch)
         sinks.print_preview(out, outputs.preview_rows, f"{label} batch {batch_id}", ("source_partition", "source_offset"))
@@ -119,6 +121,18 @@ def _process_path(
         batch.unpersist()
 
 
+def slim(checked: DataFrame, path: str) -> DataFrame:
+    """The columns a path's outputs need, with the raw body kept only for rejected records.
+
+    This is what a micro-batch caches, so the decoded text and the bodies
+    of accepted records are not held twice.
+    """
+    err = F.col(f"{path}_error")
+    drop = {"text", "malformed", "value"} | {c for c in checked.columns if c.startswith("in_")}
+    keep = [c for c in checked.columns if c not in drop]
+    return checked.select(*keep, F.when(err.isNotNull(), F.col("value")).alias("value"))
+
+
 FLOW_SCHEMA = (
     "path string, received long, accepted long, sent long, "
     "malformed long, missing_field long, bad_coordinates long, bad_timestamp long"
@@ -156,7 +170,8 @@ def normalize_job(
 
     def write(out: DataFrame, batch_id: int) -> None:
         sinks.publish_records(
-            out, batch_id, destination.path, brokers=destination.brokers, topic=destination.topic, partitions=partitions
+            out, batch_id, destination.path, brokers=destination.brokers, topic=destination.topic,
+            partitions=partitions, keyed=False,
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -300,7 +315,7 @@ def raw_to_daily_index(
     checked = reports.check_reports(source.stream(spark))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = slim(batch, "document").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             docs = index_documents_from_raw(batch, prefix)
             sinks.print_preview(

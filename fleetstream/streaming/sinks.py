@@ -36,14 +36,17 @@ def publish_records(
     brokers: str | None = None,
     topic: str | None = None,
     partitions: int = 1,
+    keyed: bool = True,
 ) -> None:
     """Publish (key, value) records to a topic or to envelope files.
 
     `records` has source_partition, source_offset, key and value. For a
     Kafka topic the producer assigns partitions by key (delivery is at
     least once). For files, a record's destination partition is the hash of
-    its key modulo `partitions`, so one key always lands in one partition,
-    and each partition holds its records in source order.
+    its key modulo `partitions`, so one key always lands in one partition.
+    Keyed records are gathered per destination partition and written in
+    source order; unkeyed records need no order and are written by the
+    tasks that hold them, with no shuffle.
     """
     if brokers:
         (
@@ -56,7 +59,9 @@ def publish_records(
         return
     spread = F.coalesce(F.col("key"), F.col("source_offset").cast("string").cast("binary"))
     routed = records.withColumn("partition", F.pmod(F.xxhash64(spread), F.lit(partitions)).cast("int"))
-    ordered = routed.repartition("partition").sortWithinPartitions("partition", "source_partition", "source_offset")
+    if keyed:
+        routed = routed.repartition(partitions, "partition")
+    ordered = routed.sortWithinPartitions("partition", "source_partition", "source_offset")
     write_batch(ordered, path, batch_id, ("partition",))
 
 
