@@ -235,3 +235,14 @@ def test_stage_json_is_compact_and_ordered(spark, sf001):
     for r in batch.stage_json_encode(spark, sf001).limit(50).collect():
         assert list(json.loads(r.json)) == ["bikeNum", "battery", "location", "coordX", "coordY", "address", "datePosition", "lastUpdate"]
         assert ", " not in r.json.split('"address"')[0]
+
+
+def test_command_line_normalize_once(spark, sf001, scratch):
+    from fleetstream.streaming import cli
+
+    cli.main([
+        "normalize", "--source", table_path(sf001, "raw_reports"), "--destination", f"{scratch}/dest",
+        "--checkpoint", f"{scratch}/cp", "--start", "earliest", "--on-error", "quarantine",
+        "--quarantine", f"{scratch}/q", "--once",
+    ])
+    assert spark.read.parquet(f"{scratch}/dest").count() == batch.stage_document(spark, sf001).count()
