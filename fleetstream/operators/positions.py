@@ -85,7 +85,9 @@ def late_reports(typed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     Arrival order is (timestamp, partition, offset). Rows are split by
     arrival-time bucket so that one busy bike does not sit in one task.
     """
-    bikes = typed.filter(F.col("bikeNum").isNotNull())
+    bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
+        "bikeNum", "timestamp", "partition", "offset", "datePosition", "lastUpdate"
+    )
     bucket_micros = bucket_minutes * 60 * times.MICROS_PER_SECOND
     micros = F.unix_micros(F.col("timestamp"))
     bucket = micros - F.pmod(micros, F.lit(bucket_micros))
@@ -136,7 +138,11 @@ def bike_sessions(typed: DataFrame, gap_seconds: int = 900) -> DataFrame:
 
 def daily_distance(typed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Metres each bike covered per report-clock day, over consecutive reports."""
-    bikes = typed.filter(F.col("bikeNum").isNotNull()).withColumn("day", F.to_date(F.col("datePosition")))
+    bikes = (
+        typed.filter(F.col("bikeNum").isNotNull())
+        .select("bikeNum", "datePosition", "lastUpdate", "offset", "partition", "coordX", "coordY")
+        .withColumn("day", F.to_date(F.col("datePosition")))
+    )
     bucket = F.date_trunc("MINUTE", F.col("datePosition"))
     if bucket_minutes >= 60:
         bucket = F.date_trunc("HOUR", F.col("datePosition"))

@@ -6,6 +6,12 @@ each key's rows into time buckets, compute a small per-bucket summary, carry
 it across buckets with a window over the summaries (one row per bucket),
 and finish inside each (key, bucket) partition. The big rows are shuffled
 once, by (key, bucket).
+
+Both the summary and the rows derive from the input, so the input is first
+checkpointed (to the session's shared checkpoint folder): its upstream work,
+such as parsing the raw reports, then runs once instead of once per branch,
+and a lost executor recomputes from the checkpoint, not from the source.
+Callers pass only the columns they need, which keeps the checkpoint narrow.
 """
 
 from __future__ import annotations
@@ -13,6 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.session import checkpoint_root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and read it back (cuts lineage)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def previous_in_order(
     df: DataFrame,
@@ -28,7 +42,7 @@ def previous_in_order(
     `bucket` must be non-decreasing in `order_cols` order within a key.
     """
     rec = F.struct(*[F.col(c) for c in order_cols + carry_cols])
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket = materialize(df.withColumn("_bucket", bucket))
     last = with_bucket.groupBy(*keys, "_bucket").agg(F.max(rec).alias("_last"))
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.select(*keys, "_bucket", F.lag("_last").over(over_buckets).alias("_before"))
@@ -54,6 +68,7 @@ def running_max_before(
     with_bucket = df.withColumn("_bucket", bucket)
     for name, expr in values.items():
         with_bucket = with_bucket.withColumn(f"_v_{name}", expr)
+    with_bucket = materialize(with_bucket)
     summary = with_bucket.groupBy(*keys, "_bucket").agg(
         *[F.max(f"_v_{n}").alias(f"_m_{n}") for n in values]
     )
