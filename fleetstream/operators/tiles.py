@@ -92,3 +92,49 @@ def index_tile_counts(documents: DataFrame, zoom: int = 14, first_index: str | N
     return _tiled(docs, zoom, "lon", "lat").groupBy("zoom", "x", "y").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("bikeNum").alias("n_bikes")
     )
+
+
+def low_battery_bikes(positions: DataFrame, threshold: int = 20, zoom: int = 14) -> DataFrame:
+    """Current bikes whose reported battery is below `threshold`, with their tile."""
+    low = positions.filter(F.col("battery") < threshold)
+    return with_tile(low, zoom).select(
+        "bikeNum", "battery", "bikeInStation", "coordX", "coordY", "zoom", "x", "y", "datePosition"
+    )
+
+
+def tile_flows(typed: DataFrame, zoom: int = 14, bucket_minutes: int = 60) -> DataFrame:
+    """Moves between tiles: per report-clock day, consecutive reports of a bike in different tiles.
+
+    Pairs are taken in (datePosition, lastUpdate, offset, partition) order
+    within a bike and day, as for daily distances; a pair whose either
+    point has no tile is left out. One row per (day, from tile, to tile)
+    with the number of moves and of distinct bikes making them.
+    """
+    from fleetstream.operators.sequence import previous_in_order
+
+    bikes = with_tile(
+        typed.filter(F.col("bikeNum").isNotNull()).select(
+            "bikeNum", "datePosition", "lastUpdate", "offset", "partition", "coordX", "coordY"
+        ),
+        zoom,
+    ).withColumn("day", F.to_date(F.col("datePosition")))
+    bucket = F.date_trunc("HOUR", F.col("datePosition"))
+    if bucket_minutes < 60:
+        bucket = F.date_trunc("MINUTE", F.col("datePosition"))
+    pairs = previous_in_order(
+        bikes, ["bikeNum", "day"], bucket, ["datePosition", "lastUpdate", "offset", "partition"], ["x", "y"]
+    )
+    moves = pairs.filter(
+        F.col("prev").isNotNull()
+        & F.col("prev.x").isNotNull()
+        & F.col("x").isNotNull()
+        & ((F.col("prev.x") != F.col("x")) | (F.col("prev.y") != F.col("y")))
+    )
+    return moves.groupBy(
+        "day",
+        F.col("zoom"),
+        F.col("prev.x").alias("from_x"),
+        F.col("prev.y").alias("from_y"),
+        F.col("x").alias("to_x"),
+        F.col("y").alias("to_y"),
+    ).agg(F.count(F.lit(1)).alias("n_moves"), F.countDistinct("bikeNum").alias("n_bikes"))

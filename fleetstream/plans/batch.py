@@ -199,6 +199,14 @@ def index_current_positions(spark: SparkSession, folder: str) -> DataFrame:
     return index.index_current_positions(documents(spark, folder))
 
 
+def low_battery_bikes(spark: SparkSession, folder: str, threshold: int = 20, zoom: int = 14) -> DataFrame:
+    return tiles.low_battery_bikes(current(spark, folder), threshold, zoom)
+
+
+def tile_flows(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
+    return tiles.tile_flows(typed(spark, folder), zoom)
+
+
 def hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     return clusters.hotspot_clusters(current(spark, folder), k)
 

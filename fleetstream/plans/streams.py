@@ -32,9 +32,11 @@ def _spread(path: str) -> int | None:
     """Tasks per micro-batch for a topic table that scans into fewer tasks than cores."""
     from pyspark.sql import SparkSession
 
+    from fleetstream.sources.topics import scan_tasks
+
     spark = SparkSession.getActiveSession()
     want = spark.sparkContext.defaultParallelism
-    return want if spark.read.parquet(path).rdd.getNumPartitions() < want else None
+    return want if scan_tasks(spark.read.parquet(path)) < want else None
 
 
 def _raw(folder: str, **kw) -> Topic:

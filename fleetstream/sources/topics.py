@@ -65,11 +65,19 @@ def read_topic(
         )
         return _envelope(df)
     df = spark.read.schema(schemas.ENVELOPE).parquet(path)
-    if df.rdd.getNumPartitions() < want:
+    if scan_tasks(df) < want:
         df = df.repartition(want)
     return df
 
 
+def scan_tasks(df: DataFrame) -> int:
+    """Tasks the scan of `df` runs in; a large number when it cannot be known here."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 1 << 30
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str | None = None,

@@ -265,3 +265,27 @@ def test_out_of_area_and_stale(typed_df, typed_pd):
     stale = {r.offset: r.age_seconds for r in positions.stale_reports(typed_df, 600).collect()}
     age = (typed_pd.lastUpdate - typed_pd.datePosition).dt.total_seconds().apply(math.floor)
     assert stale == dict(zip(typed_pd.offset[age > 600], age[age > 600]))
+
+
+def test_low_battery_bikes(typed_df, typed_pd):
+    current = positions.current_positions(typed_df)
+    got = {r.bikeNum for r in tiles.low_battery_bikes(current, 30).collect()}
+    cur = brute_current(typed_pd)
+    assert got == set(cur[cur.battery < 30].bikeNum)
+
+
+def test_tile_flows(typed_df, typed_pd):
+    got = {(r.day, r.from_x, r.from_y, r.to_x, r.to_y): (r.n_moves, r.n_bikes) for r in tiles.tile_flows(typed_df, 14).collect()}
+    tiled = tiles.with_tile(typed_df, 14).toPandas()
+    bikes = tiled[tiled.bikeNum.notna()].sort_values(RECENCY)
+    bikes = bikes.assign(day=bikes.datePosition.dt.date)
+    moves = {}
+    for (bike, day), g in bikes.groupby(["bikeNum", "day"]):
+        pts = list(zip(g.x, g.y))
+        for a, b in zip(pts, pts[1:]):
+            if pd.notna(a[0]) and pd.notna(b[0]) and a != b:
+                k = (day, int(a[0]), int(a[1]), int(b[0]), int(b[1]))
+                n, s = moves.get(k, (0, set()))
+                moves[k] = (n + 1, s | {bike})
+    assert got == {k: (n, len(s)) for k, (n, s) in moves.items()}
+    assert len(got) > 0
