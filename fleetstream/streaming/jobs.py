@@ -380,6 +380,26 @@ def rewrite_without_redeliveries(spark: SparkSession, table: str, staging: str)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(table)
 
 
+def _write_slot(df: DataFrame, table: str, batch_id: int) -> None:
+    (
+        df.withColumn("version", F.lit(int(batch_id)))
+        .withColumn("slot", F.lit(int(batch_id) % 2))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot")
+        .parquet(table)
+    )
+
+
+def _read_versions(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def fleet_map_refresh(
     spark: SparkSession,
     source: Topic,
@@ -393,24 +413,24 @@ def fleet_map_refresh(
 ):
     """Keep a table of each bike's current position and a tile snapshot up to date.
 
-    Each batch reads the newest stored version of the positions table, upserts
-    the batch's typed records into it (a report replaces a stored one only if
-    it ranks higher) and writes the result as version = batch id, followed by
-    a tile-count snapshot of that version. A replayed batch rebuilds the same
-    version from the same predecessor. The table is one row per bike.
+    The table has two slots, written alternately (slot = batch id mod 2) and
+    each holding its batch id as `version`. A batch reads the newest version
+    older than itself, upserts its typed records into it (a report replaces
+    a stored one only if it ranks higher) and overwrites the other slot,
+    then writes the tile snapshot of the result the same way. A replayed
+    batch finds the same predecessor and rebuilds the same version, and the
+    storage stays at two copies of a table of one row per bike.
+    Readers take the newest version (`latest_version`).
     """
     typed = reports.typed_records(reports.check_reports(source.stream(spark)), ["partition", "offset"])
 
     def stored_before(batch_id: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(positions_table)
-        except Exception:
-            versions = None
+        versions = _read_versions(spark, positions_table)
         if versions is not None:
             before = versions.filter(F.col("version") < batch_id)
             last = before.agg(F.max("version")).first()[0]
             if last is not None:
-                return before.filter(F.col("version") == last).drop("version")
+                return before.filter(F.col("version") == last).drop("version", "slot")
         if initial:
             return spark.read.parquet(initial)
         return None
@@ -419,28 +439,15 @@ def fleet_map_refresh(
         latest = positions.latest_per_bike(batch)
         stored = stored_before(batch_id)
         merged = latest if stored is None else positions.merge_positions(stored, latest)
-        (
-            merged.withColumn("version", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(positions_table)
-        )
-        current = spark.read.parquet(positions_table).filter(F.col("version") == batch_id)
-        snapshot = tiles.fleet_tile_counts(current, zoom)
-        (
-            snapshot.withColumn("version", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(snapshot_table)
-        )
+        _write_slot(merged, positions_table, batch_id)
+        current = spark.read.parquet(positions_table).filter(F.col("version") == batch_id).drop("version", "slot")
+        _write_slot(tiles.fleet_tile_counts(current, zoom), snapshot_table, batch_id)
 
     return runner.start(typed, process, checkpoint, trigger=trigger)
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a versioned table written by `fleet_map_refresh`."""
+    """The newest version of a two-slot table written by `fleet_map_refresh`."""
     versions = spark.read.parquet(table)
     last = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == last).drop("version")
+    return versions.filter(F.col("version") == last).drop("version", "slot")
