@@ -246,3 +246,17 @@ def test_command_line_normalize_once(spark, sf001, scratch):
         "--quarantine", f"{scratch}/q", "--once",
     ])
     assert spark.read.parquet(f"{scratch}/dest").count() == batch.stage_document(spark, sf001).count()
+
+
+def test_stream_dedup_keeps_rows_arriving_out_of_order(spark, scratch):
+    # Made-up bodies: the second batch holds a record a day older than the first batch.
+    t0 = dt.datetime(2026, 1, 5, 12, 0)
+    first = [(None, b"a", "positions.raw", 0, 10, t0), (None, b"b", "positions.raw", 0, 11, t0)]
+    second = [(None, b"c", "positions.raw", 0, 12, t0 - dt.timedelta(days=1)), (None, b"a", "positions.raw", 0, 13, t0 + dt.timedelta(seconds=5))]
+    from fleetstream import schemas
+
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.parquet(f"{scratch}/src/piece-{i}")
+    kept = state.drop_recent_repeats(Topic(path=f"{scratch}/src/*", max_files_per_batch=1).stream(spark), 600, buckets=4)
+    done(runner.start(kept, lambda df, i: df.write.mode("append").parquet(f"{scratch}/out"), f"{scratch}/cp", trigger=None))
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [10, 11, 12]
