@@ -249,12 +249,12 @@ def tile_counts_stream(spark: SparkSession, folder: str, zoom: int = 14) -> Data
 
 
 def windowed_tile_counts(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
-    """Windowed counts over the whole table; update mode so that the last windows are final too."""
+    """Windowed counts over the whole table: update mode with no watermark, so every record counts."""
     work = work_dir(spark, "windowed-tiles")
     table = os.path.join(work, "emitted")
     _run(
         state.windowed_tile_counts(
-            spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, output_mode="update", trigger=None
+            spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, output_mode="update", delay=None, trigger=None
         )
     )
     last = _last_emitted(spark.read.parquet(table), ["window_start", "zoom", "x", "y"])

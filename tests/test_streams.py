@@ -148,10 +148,13 @@ def test_tile_counts_stream_equals_history(spark, sf001, pieces_dir, scratch):
     assert rows_as_set(last) == rows_as_set(batch.tile_counts(spark, sf001))
 
 
-def test_windowed_counts_cover_every_record(spark, sf001, scratch):
-    done(state.windowed_tile_counts(spark, Topic(path=table_path(sf001, "raw_reports")), f"{scratch}/out", f"{scratch}/cp",
-                                    output_mode="update", trigger=None))
-    out = spark.read.parquet(f"{scratch}/out")
+def test_windowed_counts_cover_every_record(spark, sf001, pieces_dir, scratch):
+    done(state.windowed_tile_counts(spark, pieces_topic(pieces_dir), f"{scratch}/out", f"{scratch}/cp",
+                                    output_mode="update", delay=None, trigger=None))
+    emitted = spark.read.parquet(f"{scratch}/out")
+    out = emitted.groupBy("window_start", "zoom", "x", "y").agg(F.max(F.struct("batch", "n")).alias("b")).select(
+        "window_start", F.col("b.n").alias("n")
+    )
     typed = batch.typed(spark, sf001)
     assert out.agg(F.sum("n")).first()[0] == tiles.with_tile(typed, 14).filter(F.col("x").isNotNull()).count()
     assert out.filter(F.minute("window_start") != 0).count() == 0
