@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetstream.functions.encode import decode_typed_json
-from fleetstream.operators import duplicates, positions, reports, tiles
+from fleetstream.operators import duplicates, positions, tiles
 from fleetstream.plans import batch
 from fleetstream.sources import read_topic, table_path
 from fleetstream.streaming import jobs, runner, state
