@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.functions import geo, times
-from fleetstream.operators.sequence import previous_in_order, running_max_before
+from fleetstream.operators.sequence import ntz_micros, previous_in_order, running_max
 
 POSITION_COLUMNS = [
     "bikeNum",
@@ -79,7 +79,7 @@ def out_of_area(typed: DataFrame, lon_min: float, lon_max: float, lat_min: float
     return typed.filter(outside).select("partition", "offset", "bikeNum", "coordX", "coordY", swapped.alias("swapped"))
 
 
-def late_reports(typed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def late_reports(typed: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Reports that arrive after a report of the same bike with a newer position.
 
     Arrival order is (timestamp, partition, offset). Rows are split by
@@ -88,18 +88,16 @@ def late_reports(typed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
         "bikeNum", "timestamp", "partition", "offset", "datePosition", "lastUpdate"
     )
-    bucket_micros = bucket_minutes * 60 * times.MICROS_PER_SECOND
-    micros = F.unix_micros(F.col("timestamp"))
-    bucket = micros - F.pmod(micros, F.lit(bucket_micros))
-    seen = running_max_before(
+    seen = running_max(
         bikes,
         ["bikeNum"],
-        bucket,
         ["timestamp", "partition", "offset"],
         {
             "_seen": F.struct("datePosition", "lastUpdate"),
             "newest_seen": F.col("datePosition"),
         },
+        F.unix_micros(F.col("timestamp")),
+        **_target(target_rows),
     )
     late = seen.filter(F.col("_seen") > F.struct("datePosition", "lastUpdate"))
     behind = times.ntz_seconds_floor(F.col("datePosition"), F.col("newest_seen"))
@@ -108,45 +106,56 @@ def late_reports(typed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     )
 
 
-def bike_sessions(typed: DataFrame, gap_seconds: int = 900) -> DataFrame:
+def _target(target_rows: int | None) -> dict:
+    return {} if target_rows is None else {"target_rows": target_rows}
+
+
+def bike_sessions(typed: DataFrame, gap_seconds: int = 900, target_rows: int | None = None) -> DataFrame:
     """Activity sessions per bike: a silent gap longer than `gap_seconds` starts a new one.
 
-    Uses Spark's session windows over datePosition. Sessions are merged
-    map-side within each input partition before the shuffle, so a bike that
-    reports continuously reaches the shuffle as a few partial sessions.
+    Each report learns its predecessor (skew-safe, by time bucket); a report
+    more than the gap after it starts a session. Each report then takes the
+    latest session start at or before it as its session, and sessions are
+    summarized by an aggregation that combines map-side, so a bike that
+    reports continuously never gathers in one task.
     """
-    bikes = typed.filter(F.col("bikeNum").isNotNull())
-    # A window of length gap + 1 µs joins two reports exactly `gap` apart.
-    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
-    order = [F.col(c) for c in RECENCY]
-    first = F.min(F.struct(*order, F.col("coordX"), F.col("coordY"))).alias("first")
-    last = F.max(F.struct(*order, F.col("coordX"), F.col("coordY"))).alias("last")
-    sessions = bikes.groupBy("bikeNum", F.session_window(F.col("datePosition"), gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("n_reports"), first, last
+    bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
+        "bikeNum", "datePosition", "lastUpdate", "offset", "partition", "coordX", "coordY"
+    )
+    t = ntz_micros(F.col("datePosition"))
+    with_prev = previous_in_order(bikes, ["bikeNum"], RECENCY, [], t, **_target(target_rows))
+    gap = times.ntz_micros_between(F.col("prev.datePosition"), F.col("datePosition"))
+    starts = F.col("prev").isNull() | (gap > gap_seconds * times.MICROS_PER_SECOND)
+    point = F.struct(*[F.col(c) for c in RECENCY], F.col("coordX"), F.col("coordY"))
+    marked = with_prev.withColumn("_start", F.when(starts, point)).drop("prev")
+    labelled = running_max(
+        marked, ["bikeNum"], RECENCY, {"session": F.col("_start")}, t, inclusive=True, **_target(target_rows)
+    )
+    sessions = labelled.groupBy("bikeNum", "session").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.max(point).alias("last")
     )
     return sessions.select(
         "bikeNum",
-        F.col("first.datePosition").alias("session_start"),
+        F.col("session.datePosition").alias("session_start"),
         F.col("last.datePosition").alias("session_end"),
         "n_reports",
-        F.col("first.coordX").alias("start_x"),
-        F.col("first.coordY").alias("start_y"),
+        F.col("session.coordX").alias("start_x"),
+        F.col("session.coordY").alias("start_y"),
         F.col("last.coordX").alias("end_x"),
         F.col("last.coordY").alias("end_y"),
     )
 
 
-def daily_distance(typed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def daily_distance(typed: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Metres each bike covered per report-clock day, over consecutive reports."""
     bikes = (
         typed.filter(F.col("bikeNum").isNotNull())
         .select("bikeNum", "datePosition", "lastUpdate", "offset", "partition", "coordX", "coordY")
         .withColumn("day", F.to_date(F.col("datePosition")))
     )
-    bucket = F.date_trunc("MINUTE", F.col("datePosition"))
-    if bucket_minutes >= 60:
-        bucket = F.date_trunc("HOUR", F.col("datePosition"))
-    with_prev = previous_in_order(bikes, ["bikeNum", "day"], bucket, RECENCY, ["coordX", "coordY"])
+    with_prev = previous_in_order(
+        bikes, ["bikeNum", "day"], RECENCY, ["coordX", "coordY"], ntz_micros(F.col("datePosition")), **_target(target_rows)
+    )
     step = geo.haversine_m(
         F.col("prev.coordY"), F.col("prev.coordX"), F.col("coordY"), F.col("coordX")
     )

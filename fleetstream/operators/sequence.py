@@ -7,6 +7,12 @@ it across buckets with a window over the summaries (one row per bucket),
 and finish inside each (key, bucket) partition. The big rows are shuffled
 once, by (key, bucket).
 
+The bucket width comes from the data: one aggregation finds the busiest
+key's row count and the time span, and the width is chosen so that the
+busiest key holds about `target_rows` rows per bucket (at least one
+second). Light keys then have few rows per bucket, and the summary is never
+larger than the rows.
+
 Both the summary and the rows derive from the input, so the input is first
 checkpointed (to the session's shared checkpoint folder): its upstream work,
 such as parsing the raw reports, then runs once instead of once per branch,
@@ -21,6 +27,9 @@ from pyspark.sql import functions as F
 
 from fleetstream.session import checkpoint_root
 
+TARGET_ROWS = 1_000_000
+MIN_WIDTH_MICROS = 1_000_000
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and read it back (cuts lineage)."""
@@ -28,58 +37,83 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucket_width(df: DataFrame, keys: list[str], time_micros: str, target_rows: int = TARGET_ROWS) -> tuple[int, int]:
+    """(origin, width) in microseconds so the busiest key has ~target_rows rows per bucket."""
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(time_micros).alias("lo"), F.max(time_micros).alias("hi")
+    )
+    busiest, lo, hi = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).first()
+    if busiest is None:
+        return 0, MIN_WIDTH_MICROS
+    span = hi - lo + 1
+    return lo, max(MIN_WIDTH_MICROS, span * target_rows // busiest)
+
+
+def _bucketed(df: DataFrame, keys: list[str], time_micros: Column, target_rows: int) -> DataFrame:
+    rows = materialize(df.withColumn("_t", time_micros))
+    origin, width = bucket_width(rows, keys, "_t", target_rows)
+    return rows.withColumn("_bucket", F.floor((F.col("_t") - F.lit(origin)) / F.lit(width)).cast("long")).drop("_t")
+
+
 def previous_in_order(
     df: DataFrame,
     keys: list[str],
-    bucket: Column,
     order_cols: list[str],
     carry_cols: list[str],
+    time_micros: Column,
     name: str = "prev",
+    target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
     """Add struct column `name`: the previous row within `keys` in `order_cols` order.
 
-    The struct holds `order_cols` then `carry_cols`; null for a key's first row.
-    `bucket` must be non-decreasing in `order_cols` order within a key.
+    The struct holds `order_cols` then `carry_cols`; null for a key's first
+    row. `time_micros` must be non-decreasing in `order_cols` order within a
+    key (typically the leading order column in microseconds).
     """
     rec = F.struct(*[F.col(c) for c in order_cols + carry_cols])
-    with_bucket = materialize(df.withColumn("_bucket", bucket))
-    last = with_bucket.groupBy(*keys, "_bucket").agg(F.max(rec).alias("_last"))
+    rows = _bucketed(df, keys, time_micros, target_rows)
+    last = rows.groupBy(*keys, "_bucket").agg(F.max(rec).alias("_last"))
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.select(*keys, "_bucket", F.lag("_last").over(over_buckets).alias("_before"))
-    joined = with_bucket.join(carried, on=[*keys, "_bucket"], how="inner")
+    joined = rows.join(carried, on=[*keys, "_bucket"], how="inner")
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
     return joined.withColumn(name, F.coalesce(F.lag(rec).over(in_bucket), F.col("_before"))).drop(
         "_bucket", "_before"
     )
 
 
-def running_max_before(
+def running_max(
     df: DataFrame,
     keys: list[str],
-    bucket: Column,
     order_cols: list[str],
     values: dict[str, Column],
+    time_micros: Column,
+    *,
+    inclusive: bool = False,
+    target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
-    """For each row, the max of each value over the rows strictly before it.
+    """For each row, the max of each value over the rows before it (and itself if `inclusive`).
 
     `values` maps output names to expressions; rows are ordered by
-    `order_cols` within `keys`, and `bucket` is non-decreasing in that order.
+    `order_cols` within `keys`, and `time_micros` is non-decreasing in that order.
     """
-    with_bucket = df.withColumn("_bucket", bucket)
+    staged = df
     for name, expr in values.items():
-        with_bucket = with_bucket.withColumn(f"_v_{name}", expr)
-    with_bucket = materialize(with_bucket)
-    summary = with_bucket.groupBy(*keys, "_bucket").agg(
-        *[F.max(f"_v_{n}").alias(f"_m_{n}") for n in values]
-    )
+        staged = staged.withColumn(f"_v_{name}", expr)
+    rows = _bucketed(staged, keys, time_micros, target_rows)
+    summary = rows.groupBy(*keys, "_bucket").agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in values])
     before_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *keys, "_bucket", *[F.max(f"_m_{n}").over(before_buckets).alias(f"_b_{n}") for n in values]
     )
-    joined = with_bucket.join(carried, on=[*keys, "_bucket"], how="inner")
-    before_rows = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    joined = rows.join(carried, on=[*keys, "_bucket"], how="inner")
+    end = Window.currentRow if inclusive else -1
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     for n in values:
-        joined = joined.withColumn(n, F.greatest(F.max(f"_v_{n}").over(before_rows), F.col(f"_b_{n}")))
+        joined = joined.withColumn(n, F.greatest(F.max(f"_v_{n}").over(in_bucket), F.col(f"_b_{n}")))
     return joined.drop("_bucket", *[f"_v_{n}" for n in values], *[f"_b_{n}" for n in values])
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no zone involved."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

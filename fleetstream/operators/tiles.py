@@ -102,7 +102,7 @@ def low_battery_bikes(positions: DataFrame, threshold: int = 20, zoom: int = 14)
     )
 
 
-def tile_flows(typed: DataFrame, zoom: int = 14, bucket_minutes: int = 60) -> DataFrame:
+def tile_flows(typed: DataFrame, zoom: int = 14) -> DataFrame:
     """Moves between tiles: per report-clock day, consecutive reports of a bike in different tiles.
 
     Pairs are taken in (datePosition, lastUpdate, offset, partition) order
@@ -110,7 +110,7 @@ def tile_flows(typed: DataFrame, zoom: int = 14, bucket_minutes: int = 60) -> Da
     point has no tile is left out. One row per (day, from tile, to tile)
     with the number of moves and of distinct bikes making them.
     """
-    from fleetstream.operators.sequence import previous_in_order
+    from fleetstream.operators.sequence import ntz_micros, previous_in_order
 
     bikes = with_tile(
         typed.filter(F.col("bikeNum").isNotNull()).select(
@@ -118,11 +118,12 @@ def tile_flows(typed: DataFrame, zoom: int = 14, bucket_minutes: int = 60) -> Da
         ),
         zoom,
     ).withColumn("day", F.to_date(F.col("datePosition")))
-    bucket = F.date_trunc("HOUR", F.col("datePosition"))
-    if bucket_minutes < 60:
-        bucket = F.date_trunc("MINUTE", F.col("datePosition"))
     pairs = previous_in_order(
-        bikes, ["bikeNum", "day"], bucket, ["datePosition", "lastUpdate", "offset", "partition"], ["x", "y"]
+        bikes,
+        ["bikeNum", "day"],
+        ["datePosition", "lastUpdate", "offset", "partition"],
+        ["x", "y"],
+        ntz_micros(F.col("datePosition")),
     )
     moves = pairs.filter(
         F.col("prev").isNotNull()

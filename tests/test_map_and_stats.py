@@ -112,7 +112,7 @@ def test_fleet_tile_counts_laws(typed_df):
 
 
 def test_late_reports(typed_df, typed_pd):
-    got = {(r.partition, r.offset): (r.newest_seen, r.behind_seconds) for r in positions.late_reports(typed_df, 60).collect()}
+    got = {(r.partition, r.offset): (r.newest_seen, r.behind_seconds) for r in positions.late_reports(typed_df).collect()}
     exp = {}
     bikes = typed_pd[typed_pd.bikeNum.notna()].sort_values(["timestamp", "partition", "offset"])
     for _, g in bikes.groupby("bikeNum"):
@@ -127,10 +127,13 @@ def test_late_reports(typed_df, typed_pd):
     assert len(exp) > 0
 
 
-def test_late_reports_bucket_size_does_not_matter(typed_df):
-    a = rows_as_set(positions.late_reports(typed_df, 1))
-    b = rows_as_set(positions.late_reports(typed_df, 24 * 60))
-    assert a == b
+def test_bucket_size_does_not_matter(typed_df):
+    # A tiny target forces many buckets per bike; the results must not change.
+    assert rows_as_set(positions.late_reports(typed_df, target_rows=3)) == rows_as_set(positions.late_reports(typed_df))
+    assert rows_as_set(positions.bike_sessions(typed_df, 900, target_rows=3)) == rows_as_set(positions.bike_sessions(typed_df, 900))
+    assert rows_as_set(positions.daily_distance(typed_df, target_rows=3), ["bikeNum", "day", "n_reports"]) == rows_as_set(
+        positions.daily_distance(typed_df), ["bikeNum", "day", "n_reports"]
+    )
 
 
 def test_bike_sessions(typed_df, typed_pd):
