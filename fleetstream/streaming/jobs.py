@@ -9,7 +9,8 @@ restart resume where the last committed batch ended.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,7 +55,6 @@ class Outputs:
     quarantine: str | None = None
     metrics: str | None = None
     preview_rows: int = 10
-    extra: dict = field(default_factory=dict)
 
 
 def _check_on_error(on_error: str, outputs: Outputs) -> None:
@@ -89,8 +89,8 @@ def _process_path(
     batch: DataFrame,
     batch_id: int,
     path: str,
-    build_output: callable,
-    write_output: callable,
+    build_output: Callable[[DataFrame], DataFrame],
+    write_output: Callable[[DataFrame, int], None],
     outputs: Outputs,
     label: str,
 ) -> None:
