@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -97,14 +98,29 @@ def _process_path(
     batch = slim(batch, path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = build_output(batch)
-        sinks.print_preview(out, outputs.preview_rows, f"{label} batch {batch_id}", ("source_partition", "source_offset"))
         sent = Observation(f"{path}_sent")
-        write_output(out.observe(sent, F.count(F.lit(1)).alias("sent")), batch_id)
         rejected_counts = {"rejected": 0, **{c: 0 for c in schemas.ERROR_CODES}}
-        if outputs.quarantine:
-            obs, exprs = _flow_observation(path)
-            rejected = reports.quarantine(batch, path).observe(obs, *exprs)
-            sinks.write_quarantine(rejected, outputs.quarantine, batch_id)
+        obs = None
+        # The preview, the sink and the quarantine read the same cached batch and
+        # write to different places, so they run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            side = [
+                pool.submit(
+                    sinks.print_preview,
+                    out,
+                    outputs.preview_rows,
+                    f"{label} batch {batch_id}",
+                    ("source_partition", "source_offset"),
+                )
+            ]
+            if outputs.quarantine:
+                obs, exprs = _flow_observation(path)
+                rejected = reports.quarantine(batch, path).observe(obs, *exprs)
+                side.append(pool.submit(sinks.write_quarantine, rejected, outputs.quarantine, batch_id))
+            write_output(out.observe(sent, F.count(F.lit(1)).alias("sent")), batch_id)
+            for task in side:
+                task.result()
+        if obs is not None:
             rejected_counts = obs.get
         if outputs.metrics:
             sent_n = sent.get["sent"]
