@@ -1,4 +1,4 @@
-"""A plain-Python statement of how a raw report is judged, for brute-force comparison.
+"""A plain-Python statement of how a raw report is classified, for brute-force comparison.
 
 It parses each body with the standard json module (keeping member order and
 repeated keys) and applies the documented rules one record at a time.
@@ -64,7 +64,7 @@ def update_time(s):
         return None
 
 
-def judge(value: bytes | None) -> dict:
+def classify(value: bytes | None) -> dict:
     """Fields and the two error codes of one raw body."""
     out = {"document_error": None, "typed_error": None}
     if value is None:

@@ -1,4 +1,4 @@
-"""Generated reports judged by Spark and by the plain-Python rules; zone independence."""
+"""Generated reports classified by Spark and by the plain-Python rules; zone independence."""
 
 import datetime as dt
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetstream import schemas
 from fleetstream.functions import encode, times
 from fleetstream.operators import reports
-from tests.reference_parser import judge
+from tests.plain_rules import classify
 
 KEYS = ["bike_in_station", "DeviceName", "porcBattery", "geometry", "Address", "datePosition", "lastUpdate", "Speed", "qrcode"]
 TIMES = [
@@ -73,7 +73,7 @@ def test_generated_reports_agree(spark):
     got = {r.offset: (r.document_error, r.typed_error, r.battery, r.bikeNum, r.address) for r in checked.collect()}
     bad = []
     for i, b in enumerate(bodies):
-        e = judge(b)
+        e = classify(b)
         exp = (e["document_error"], e["typed_error"])
         if got[i][:2] != exp:
             bad.append((b, got[i][:2], exp))

@@ -8,12 +8,12 @@ import pandas as pd
 import pytest
 
 from fleetstream.plans import batch
-from tests.reference_parser import judge
+from tests.plain_rules import classify
 
 STAGE_TEXT = ["bikeNum", "address", "datePosition", "lastUpdate"]
 
 
-def _stage_reference(value):
+def _stage_plain(value):
     """Fields of one stage body as the indexer reads it, or None when it is not one JSON object."""
     if value is None:
         return None
@@ -44,10 +44,10 @@ def _stage_reference(value):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_stage_scan_matches_reference(spark, data_dir, folder):
+def test_stage_scan_matches_plain_rules(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
     raw = pd.read_parquet(os.path.join(path, "stage_messages.parquet"))
-    expected = {(int(p), int(o)): (v, _stage_reference(v)) for p, o, v in zip(raw.partition, raw.offset, raw.value)}
+    expected = {(int(p), int(o)): (v, _stage_plain(v)) for p, o, v in zip(raw.partition, raw.offset, raw.value)}
     rows = batch.stage_scan(spark, path).collect()
     assert len(rows) == len(raw)
     bad = []
@@ -74,30 +74,30 @@ def test_stage_scan_matches_reference(spark, data_dir, folder):
 
 
 @pytest.fixture(scope="module")
-def judged(sf001):
+def classified(sf001):
     raw = pd.read_parquet(os.path.join(sf001, "raw_reports.parquet"))
     rows = []
     for p, o, v, ts in zip(raw.partition, raw.offset, raw.value, raw.timestamp):
-        j = judge(None if v is None else bytes(v))
+        j = classify(None if v is None else bytes(v))
         rows.append({"partition": p, "offset": o, "timestamp": ts, "null_body": v is None, **j})
     return pd.DataFrame(rows)
 
 
-def test_hourly_volume(spark, sf001, judged):
+def test_hourly_volume(spark, sf001, classified):
     got = {r.hour.replace(tzinfo=None) if r.hour.tzinfo else r.hour: (r.messages, r.null_bodies, r.document_ok, r.typed_ok)
            for r in batch.hourly_report_volume(spark, sf001).collect()}
-    hours = judged.timestamp.dt.tz_convert("UTC").dt.floor("h").dt.tz_localize(None)
+    hours = classified.timestamp.dt.tz_convert("UTC").dt.floor("h").dt.tz_localize(None)
     exp = {}
-    for h, g in judged.groupby(hours):
+    for h, g in classified.groupby(hours):
         exp[h.to_pydatetime()] = (len(g), int(g.null_body.sum()), int(g.document_error.isna().sum()), int(g.typed_error.isna().sum()))
     assert got == exp
 
 
-def test_reject_reasons(spark, sf001, judged):
+def test_reject_reasons(spark, sf001, classified):
     got = {(r.day, r.path, r.error): (r.n, round(r.share, 12)) for r in batch.reject_reasons(spark, sf001).collect()}
-    days = judged.timestamp.dt.tz_convert("UTC").dt.date
+    days = classified.timestamp.dt.tz_convert("UTC").dt.date
     exp = {}
-    for day, g in judged.groupby(days):
+    for day, g in classified.groupby(days):
         for path in ("document", "typed"):
             for err, n in g[f"{path}_error"].value_counts().items():
                 exp[(day, path, err)] = (n, round(n / len(g), 12))

@@ -1,4 +1,4 @@
-"""Streaming jobs: stream equals batch, restarts lose and repeat nothing, sinks keep their promises."""
+"""Streaming jobs: stream equals batch, restarts lose and repeat nothing, sinks deliver each record as stated."""
 
 import datetime as dt
 import json

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import duplicates, stats
 from fleetstream.plans import batch
-from tests.reference_parser import judge
+from tests.plain_rules import classify
 
 
 def tile(lon, lat, zoom):
@@ -66,7 +66,7 @@ def test_field_prune_whole_table(spark, sf001, raw_pd):
     got = {(r.partition, r.offset): r.body for r in batch.field_prune(spark, sf001).collect()}
     checked = 0
     for p, o, v in zip(raw_pd.partition, raw_pd.offset, raw_pd.value):
-        if v is None or judge(bytes(v))["malformed"]:
+        if v is None or classify(bytes(v))["malformed"]:
             assert (p, o) not in got
             continue
         original = [(k, val) for k, val in _members(bytes(v).decode("utf-8", "replace")) if k not in unused]
@@ -79,7 +79,7 @@ def test_stage_json_whole_table(spark, sf001, raw_pd):
     got = {(r.partition, r.offset): r.json for r in batch.stage_json_encode(spark, sf001).collect()}
     n = 0
     for p, o, v in zip(raw_pd.partition, raw_pd.offset, raw_pd.value):
-        e = judge(None if v is None else bytes(v))
+        e = classify(None if v is None else bytes(v))
         if e["document_error"] is not None:
             assert (p, o) not in got
             continue
@@ -104,7 +104,7 @@ def test_stuck_reporters_with_low_limit(spark, sf001, raw_pd):
     got = {(r.bikeNum, r.hour.replace(tzinfo=None)): (r.n, r.distinct_bodies) for r in stats.stuck_reporters(batch.checked(spark, sf001), 3).collect()}
     rows = []
     for v, ts in zip(raw_pd.value, raw_pd.timestamp):
-        e = judge(None if v is None else bytes(v))
+        e = classify(None if v is None else bytes(v))
         if not e["malformed"] and e["bikeNum"] is not None:
             rows.append((e["bikeNum"], ts.tz_convert("UTC").floor("h").tz_localize(None).to_pydatetime(), bytes(v)))
     df = pd.DataFrame(rows, columns=["bike", "hour", "body"])
