@@ -89,18 +89,22 @@ def _typed(spark: SparkSession, folder: str, name: str, partitions: int = 4):
 
 
 def normalize_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the shipped job (quarantine mode) over the raw topic; return what it published."""
     return spark.read.parquet(_normalize(spark, folder, "normalize")["dest"]).select(*SINK_COLUMNS)
 
 
 def stage_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage documents published unkeyed to a file destination; return the published records."""
     return spark.read.parquet(_normalize(spark, folder, "stage-sink")["dest"]).select(*SINK_COLUMNS)
 
 
 def typed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the typed job (quarantine mode) over the raw topic; return the keyed records it published."""
     return spark.read.parquet(_typed(spark, folder, "typed")["dest"]).select(*SINK_COLUMNS)
 
 
 def keyed_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records published keyed by device name over 4 destination partitions."""
     return spark.read.parquet(_typed(spark, folder, "keyed-sink")["dest"]).select(*SINK_COLUMNS)
 
 
@@ -108,10 +112,12 @@ QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "error", "value"]
 
 
 def document_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the shipped job and return its quarantine table."""
     return spark.read.parquet(_normalize(spark, folder, "doc-quarantine")["quarantine"]).select(*QUARANTINE_COLUMNS)
 
 
 def typed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the typed job and return its quarantine table."""
     return spark.read.parquet(_typed(spark, folder, "typed-quarantine")["quarantine"]).select(*QUARANTINE_COLUMNS)
 
 
@@ -130,6 +136,7 @@ TYPED_INDEX_COLUMNS = [
 
 
 def direct_index_job(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Typed records appended to one index named for the run date."""
     work = work_dir(spark, "direct-index")
     table = os.path.join(work, "index")
     outputs = Outputs(quarantine=os.path.join(work, "quarantine"))
@@ -143,6 +150,7 @@ def direct_index_job(spark: SparkSession, folder: str, run_date: dt.date = RUN_D
 
 
 def run_index_sink(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The one-index sink of the direct index job, for a fixed run date."""
     return direct_index_job(spark, folder, run_date)
 
 
@@ -165,16 +173,19 @@ def _stage_index(spark: SparkSession, folder: str, name: str, keep_failures: boo
 
 
 def stage_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage topic streamed into daily index partitions, parse failures tagged."""
     table = _stage_index(spark, folder, "stage-index", True)
     return spark.read.parquet(table).select(*STAGE_INDEX_COLUMNS, "tags", "message")
 
 
 def daily_index_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded stage documents appended to daily index partitions."""
     table = _stage_index(spark, folder, "daily-index", False)
     return spark.read.parquet(table).select(*STAGE_INDEX_COLUMNS)
 
 
 def raw_to_daily_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipped path end to end: raw reports to daily index partitions in one query."""
     work = work_dir(spark, "raw-to-index")
     table = os.path.join(work, "index")
     _run(
@@ -211,6 +222,7 @@ def index_dedup_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def micro_batch_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage documents computed batch by batch on a stream; the union of all batches."""
     work = work_dir(spark, "micro-batch")
     table = os.path.join(work, "out")
     _run(state.micro_batch_map(spark, _raw(folder, max_files_per_batch=1), table, os.path.join(work, "cp"), trigger=None))
@@ -218,6 +230,7 @@ def micro_batch_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rows each batch's sink and preview received, from one computation per batch."""
     work = work_dir(spark, "fan-out")
     sink, preview = os.path.join(work, "sink"), os.path.join(work, "preview")
     _run(state.fan_out(spark, _raw(folder), sink, preview, os.path.join(work, "cp"), trigger=None))
@@ -235,6 +248,7 @@ def _last_emitted(emitted: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def current_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Current positions kept as streaming state; the last row emitted per bike."""
     work = work_dir(spark, "positions-stream")
     table = os.path.join(work, "emitted")
     _run(state.current_positions_stream(spark, _raw(folder), table, os.path.join(work, "cp"), trigger=None))
@@ -242,6 +256,7 @@ def current_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_counts_stream(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
+    """Running report counts per tile from the stream; the last count emitted per tile."""
     work = work_dir(spark, "tiles-stream")
     table = os.path.join(work, "emitted")
     _run(state.tile_counts_stream(spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, trigger=None))
@@ -262,6 +277,7 @@ def windowed_tile_counts(spark: SparkSession, folder: str, zoom: int = 14) -> Da
 
 
 def stream_dedup(spark: SparkSession, folder: str, window_seconds: int = 600) -> DataFrame:
+    """Raw records kept after dropping bodies repeated within `window_seconds`."""
     work = work_dir(spark, "stream-dedup")
     table = os.path.join(work, "kept")
     _run(state.stream_dedup(spark, _raw(folder), table, os.path.join(work, "cp"), window_seconds=window_seconds, trigger=None))
@@ -269,6 +285,7 @@ def stream_dedup(spark: SparkSession, folder: str, window_seconds: int = 600) ->
 
 
 def fleet_map_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions table kept up to date by the stream, as left after the last batch."""
     work = work_dir(spark, "fleet-map")
     table, snapshot = os.path.join(work, "positions"), os.path.join(work, "tiles")
     _run(jobs.fleet_map_refresh(spark, _raw(folder), table, snapshot, os.path.join(work, "cp"), trigger=None))
