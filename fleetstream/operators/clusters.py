@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.functions import geo
+from fleetstream.operators.sequence import materialize
 
 
 def hotspot_clusters(positions: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
@@ -18,10 +19,16 @@ def hotspot_clusters(positions: DataFrame, k: int = 8, seed: int = 7, max_iter:
     Bikes with a missing or out-of-range point are left out. One row per
     cluster: centre, bikes, docked bikes, mean battery and the mean and
     greatest distance of its bikes from the centre.
+
+    The positions (one row per bike) are checkpointed first: k-means runs
+    one job per iteration and the summaries read the points again, and
+    none of that should recompute the positions from the raw topic.
     """
     x, y = F.col("coordX"), F.col("coordY")
-    valid = positions.filter(
-        x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & x.between(-180, 180) & y.between(-90, 90)
+    valid = materialize(
+        positions.filter(
+            x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & x.between(-180, 180) & y.between(-90, 90)
+        ).select("bikeNum", "bikeInStation", "battery", "coordX", "coordY")
     )
     ref = valid.agg(F.avg("coordY").alias("lat0"))
     scale = F.radians(F.lit(1.0)) * geo.EARTH_RADIUS_M
