@@ -22,7 +22,7 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def _kafka_reader(reader, brokers: str, topic: str, start: str, max_per_batch: int | None):
+def _kafka_reader(reader, brokers: str, topic: str, start: str, max_per_batch: int | None, group_id: str | None = None):
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
@@ -32,6 +32,9 @@ def _kafka_reader(reader, brokers: str, topic: str, start: str, max_per_batch: i
     )
     if max_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_batch))
+    if group_id:
+        # Offsets live in the query's checkpoint; the group id only names the consumer to the brokers.
+        reader = reader.option("kafka.group.id", group_id)
     return reader
 
 
@@ -88,6 +91,7 @@ def read_topic_stream(
     max_files_per_batch: int | None = None,
     max_records_per_batch: int | None = None,
     min_partitions: int | None = None,
+    group_id: str | None = None,
 ) -> DataFrame:
     """A topic as a stream of envelope records.
 
@@ -100,7 +104,7 @@ def read_topic_stream(
     spread round-robin), for topics with fewer partitions than cores.
     """
     if brokers:
-        reader = _kafka_reader(spark.readStream, brokers, topic, start, max_records_per_batch)
+        reader = _kafka_reader(spark.readStream, brokers, topic, start, max_records_per_batch, group_id)
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         return _envelope(reader.load())

@@ -20,10 +20,10 @@ from fleetstream.streaming import jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 
 
-def parse_topic(spec: str, start: str = "earliest", max_per_batch: int | None = None) -> Topic:
+def parse_topic(spec: str, start: str = "earliest", max_per_batch: int | None = None, group_id: str | None = None) -> Topic:
     if spec.startswith("kafka://"):
         brokers, _, topic = spec[len("kafka://"):].partition("/")
-        return Topic(brokers=brokers, topic=topic, start=start, max_records_per_batch=max_per_batch)
+        return Topic(brokers=brokers, topic=topic, start=start, max_records_per_batch=max_per_batch, group_id=group_id)
     return Topic(path=spec, start=start, max_files_per_batch=max_per_batch)
 
 
@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--start", choices=["earliest", "latest"], default="latest")
         s.add_argument("--max-per-batch", type=int)
+        s.add_argument("--group-id", help="Kafka consumer group name")
         s.add_argument("--once", action="store_true", help="process what is available, then stop")
         return s
 
@@ -77,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "backfill":
         jobs.raw_backfill(spark, parse_topic(args.source), args.table, args.quarantine, prefix=args.prefix)
         return
-    source = parse_topic(args.source, args.start, args.max_per_batch)
+    source = parse_topic(args.source, args.start, args.max_per_batch, args.group_id)
     trigger = None if args.once else runner.ONE_SECOND
     if source.path and args.start == "latest":
         if not _has_checkpoint(spark, args.checkpoint):

@@ -35,6 +35,7 @@ class Topic:
     max_files_per_batch: int | None = None
     max_records_per_batch: int | None = None
     min_partitions: int | None = None
+    group_id: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return read_topic_stream(
@@ -46,6 +47,7 @@ class Topic:
             max_files_per_batch=self.max_files_per_batch,
             max_records_per_batch=self.max_records_per_batch,
             min_partitions=self.min_partitions,
+            group_id=self.group_id,
         )
 
 
