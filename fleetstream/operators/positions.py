@@ -146,6 +146,46 @@ def bike_sessions(typed: DataFrame, gap_seconds: int = 900, target_rows: int | N
     )
 
 
+def station_dwell(typed: DataFrame, target_rows: int | None = None) -> DataFrame:
+    """Spans each bike spent docked: runs of consecutive reports with bikeInStation = 1.
+
+    Reports are taken in (datePosition, lastUpdate, offset, partition) order
+    per bike; a span starts at a docked report whose predecessor is not
+    docked (or that has none) and ends at the last docked report before the
+    next undocked one. One row per span with its first and last position
+    time, its report count and the point of its first report.
+    """
+    bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
+        "bikeNum", "datePosition", "lastUpdate", "offset", "partition", "bikeInStation", "coordX", "coordY"
+    )
+    t = ntz_micros(F.col("datePosition"))
+    with_prev = previous_in_order(bikes, ["bikeNum"], RECENCY, ["bikeInStation"], t, **_target(target_rows))
+    docked = F.col("bikeInStation") == 1
+    starts = docked & (F.col("prev").isNull() | ~F.coalesce(F.col("prev.bikeInStation") == 1, F.lit(False)))
+    point = F.struct(*[F.col(c) for c in RECENCY], F.col("coordX"), F.col("coordY"))
+    # Span starts and undocked reports are markers, led by their position so
+    # the running maximum finds the latest one: for a docked report that is
+    # its span's start; an undocked marker means the report is in no span.
+    marker = F.when(starts, F.struct(point.alias("p"), F.lit(1).alias("docked"))).when(
+        ~docked, F.struct(point.alias("p"), F.lit(0).alias("docked"))
+    )
+    marked = with_prev.withColumn("_mark", marker).drop("prev")
+    labelled = running_max(
+        marked, ["bikeNum"], RECENCY, {"_latest": F.col("_mark")}, t, inclusive=True, **_target(target_rows)
+    )
+    spans = labelled.filter(docked & (F.col("_latest.docked") == 1)).groupBy("bikeNum", F.col("_latest.p").alias("first")).agg(
+        F.count(F.lit(1)).alias("n_reports"), F.max("datePosition").alias("dock_end")
+    )
+    return spans.select(
+        "bikeNum",
+        F.col("first.datePosition").alias("dock_start"),
+        "dock_end",
+        "n_reports",
+        F.col("first.coordX").alias("coordX"),
+        F.col("first.coordY").alias("coordY"),
+    )
+
+
 def daily_distance(typed: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Metres each bike covered per report-clock day, over consecutive reports."""
     bikes = (

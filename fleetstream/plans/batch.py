@@ -353,6 +353,11 @@ def bike_sessions(spark: SparkSession, folder: str, gap_seconds: int = 900) -> D
     return positions.bike_sessions(typed(spark, folder), gap_seconds)
 
 
+def station_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans each bike spent docked, with their start, end, report count and point."""
+    return positions.station_dwell(typed(spark, folder))
+
+
 def daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Metres each bike covered per report-clock day."""
     return positions.daily_distance(typed(spark, folder))

@@ -292,3 +292,27 @@ def test_tile_flows(typed_df, typed_pd):
                 moves[k] = (n + 1, s | {bike})
     assert got == {k: (n, len(s)) for k, (n, s) in moves.items()}
     assert len(got) > 0
+
+
+def test_station_dwell(typed_df, typed_pd):
+    got = rows_as_set(positions.station_dwell(typed_df))
+    bikes = typed_pd[typed_pd.bikeNum.notna()].sort_values(RECENCY)
+    exp = []
+    for bike, g in bikes.groupby("bikeNum"):
+        span = None
+        for r in g.itertuples():
+            if r.bikeInStation == 1:
+                if span is None:
+                    span = {"first": r, "end": r.datePosition, "n": 0}
+                span["end"], span["n"] = r.datePosition, span["n"] + 1
+            elif span is not None:
+                exp.append((bike, span))
+                span = None
+        if span is not None:
+            exp.append((bike, span))
+    exp_rows = sorted(
+        ((b, s["first"].datePosition.to_pydatetime(), s["end"].to_pydatetime(), s["n"], round(s["first"].coordX, 9), round(s["first"].coordY, 9)) for b, s in exp),
+        key=repr,
+    )
+    assert got == exp_rows and len(exp_rows) > 0
+    assert rows_as_set(positions.station_dwell(typed_df, target_rows=3)) == got
