@@ -85,6 +85,11 @@ def print_preview(df: DataFrame, n: int, label: str = "", order: tuple[str, ...]
     return rows
 
 
+def _print_first_field(rows) -> None:
+    for row in rows:
+        print(row[0])
+
+
 def echo_rows(df: DataFrame, column: str) -> None:
     """Print every row's `column` on the executors, as an indexing pipeline's stdout does."""
-    df.select(column).foreachPartition(lambda rows: [print(r[0]) for r in rows])
+    df.select(column).foreachPartition(_print_first_field)

@@ -263,3 +263,17 @@ def test_stream_dedup_keeps_rows_arriving_out_of_order(spark, scratch):
     kept = state.drop_recent_repeats(Topic(path=f"{scratch}/src/*", max_files_per_batch=1).stream(spark), 600, buckets=4)
     done(runner.start(kept, lambda df, i: df.write.mode("append").parquet(f"{scratch}/out"), f"{scratch}/cp", trigger=None))
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [10, 11, 12]
+
+
+def test_command_line_stage_index_and_backfill(spark, sf001, scratch):
+    from fleetstream.streaming import cli
+
+    cli.main([
+        "stage-index", "--source", table_path(sf001, "stage_messages"), "--table", f"{scratch}/idx",
+        "--checkpoint", f"{scratch}/cp", "--start", "earliest", "--quiet", "--once",
+    ])
+    assert spark.read.parquet(f"{scratch}/idx").count() == read_topic(spark, table_path(sf001, "stage_messages")).count()
+    for _ in range(2):
+        cli.main(["backfill", "--source", table_path(sf001, "raw_reports"), "--table", f"{scratch}/bf", "--quarantine", f"{scratch}/bq"])
+    assert spark.read.parquet(f"{scratch}/bf").count() == batch.stage_document(spark, sf001).count()
+    assert spark.read.parquet(f"{scratch}/bq").count() == batch.document_quarantine_rows(spark, sf001).count()
