@@ -55,4 +55,7 @@ def reference_sql() -> dict[str, str]:
         "document_quarantine": over_raw("document_quarantine"),
         "typed_quarantine": over_raw("typed_quarantine"),
         "flow_metrics": over_raw("flow_metrics"),
+        "bike_sessions": over_raw("bike_sessions"),
+        "station_dwell": over_raw("station_dwell"),
+        "tile_flows": over_raw("tile_flows"),
     }
