@@ -3,7 +3,8 @@
 Each statement reads the tables as views named raw_reports, stage_messages
 and index_documents, and lives in `sql/<query name>.sql` beside this module.
 Statements over raw reports continue the shared `sql/raw_checked.sql`, which
-parses and classifies every report with DuckDB's own JSON functions. The
+parses and classifies every report with DuckDB's own JSON functions;
+statements over the stage topic continue `sql/stage_checked.sql`. The
 test suite runs them with DuckDB and compares the results with Spark's.
 """
 
@@ -21,6 +22,11 @@ def over_raw(name: str) -> str:
     return load("raw_checked") + load(name)
 
 
+def over_stage(name: str) -> str:
+    """A statement over decoded stage records: the shared WITH clause, then the query."""
+    return load("stage_checked") + load(name)
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "topic_replay": load("topic_replay"),
@@ -58,4 +64,6 @@ def reference_sql() -> dict[str, str]:
         "bike_sessions": over_raw("bike_sessions"),
         "station_dwell": over_raw("station_dwell"),
         "tile_flows": over_raw("tile_flows"),
+        "stage_foreign_records": over_stage("stage_foreign_records"),
+        "daily_index_sink": over_stage("daily_index_sink"),
     }
