@@ -64,6 +64,9 @@ def reference_sql() -> dict[str, str]:
         "bike_sessions": over_raw("bike_sessions"),
         "station_dwell": over_raw("station_dwell"),
         "tile_flows": over_raw("tile_flows"),
+        "index_dedup_rewrite": load("index_dedup_rewrite"),
+        "device_name_variants": over_raw("device_name_variants"),
+        "low_battery_bikes": over_raw("low_battery_bikes"),
         "stage_foreign_records": over_stage("stage_foreign_records"),
         "daily_index_sink": over_stage("daily_index_sink"),
     }
