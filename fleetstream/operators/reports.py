@@ -65,6 +65,15 @@ def parse_json_once(df: DataFrame, text_col: str, schema, options, alias: str =
     return df.select("*", F.explode(F.array(parsed)).alias(alias))
 
 
+def ends_as_object(text: Column) -> Column:
+    """True when the text, without trailing JSON white space, ends with a closing brace.
+
+    Spark's JSON reader stops after the first value, so text after a
+    complete object would otherwise go unnoticed.
+    """
+    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+
+
 def truncate_int(x: Column) -> Column:
     """Truncate a DOUBLE toward zero; null when outside the 32-bit range."""
     return x.try_cast("int")
@@ -83,7 +92,7 @@ def check_reports(envelope: DataFrame) -> DataFrame:
     decoded = envelope.withColumn("text", text.decode_utf8(F.col("value")))
     parsed = parse_json_once(decoded, "text", schemas.RAW_REPORT, RAW_JSON_OPTIONS)
     r = F.col("r")
-    malformed = r.isNull() | r[schemas.CORRUPT].isNotNull()
+    malformed = r.isNull() | r[schemas.CORRUPT].isNotNull() | ~ends_as_object(F.col("text"))
 
     def field(name: str) -> Column:
         return F.when(~malformed, r[name])
