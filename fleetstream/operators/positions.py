@@ -8,11 +8,11 @@ per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstream.functions import geo, times
-from fleetstream.operators.sequence import ntz_micros, previous_in_order, running_max
+from fleetstream.operators.sequence import bucketed, ntz_micros, previous_in_order, running_max
 
 POSITION_COLUMNS = [
     "bikeNum",
@@ -113,26 +113,55 @@ def _target(target_rows: int | None) -> dict:
 def bike_sessions(typed: DataFrame, gap_seconds: int = 900, target_rows: int | None = None) -> DataFrame:
     """Activity sessions per bike: a silent gap longer than `gap_seconds` starts a new one.
 
-    Each report learns its predecessor (skew-safe, by time bucket); a report
-    more than the gap after it starts a session. Each report then takes the
-    latest session start at or before it as its session, and sessions are
-    summarized by an aggregation that combines map-side, so a bike that
-    reports continuously never gathers in one task.
+    One bucketed pass (see `sequence`): rows are checkpointed and shuffled
+    once by (bike, time bucket). Inside a bucket, a report more than the gap
+    after its predecessor starts a session. A small summary per bucket (its
+    first report, last time and latest start) is carried across buckets to
+    decide whether each bucket's first report starts a session and which
+    start is the latest before it. Each report then belongs to the latest
+    start at or before it, and sessions are summarized by an aggregation
+    that combines map-side, so a bike that reports continuously never
+    gathers in one task.
     """
     bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
         "bikeNum", "datePosition", "lastUpdate", "offset", "partition", "coordX", "coordY"
     )
-    t = ntz_micros(F.col("datePosition"))
-    with_prev = previous_in_order(bikes, ["bikeNum"], RECENCY, [], t, **_target(target_rows))
-    gap = times.ntz_micros_between(F.col("prev.datePosition"), F.col("datePosition"))
-    starts = F.col("prev").isNull() | (gap > gap_seconds * times.MICROS_PER_SECOND)
+    rows = bucketed(bikes, ["bikeNum"], ntz_micros(F.col("datePosition")), **_target(target_rows))
+    gap = gap_seconds * times.MICROS_PER_SECOND
+
+    def gap_after(earlier: Column) -> Column:
+        return times.ntz_micros_between(earlier, F.col("datePosition")) > gap
+
+    in_bucket = Window.partitionBy("bikeNum", "_bucket").orderBy(*RECENCY)
     point = F.struct(*[F.col(c) for c in RECENCY], F.col("coordX"), F.col("coordY"))
-    marked = with_prev.withColumn("_start", F.when(starts, point)).drop("prev")
-    labelled = running_max(
-        marked, ["bikeNum"], RECENCY, {"session": F.col("_start")}, t, inclusive=True, **_target(target_rows)
-    )
+    local = (
+        rows.withColumn("_p", point)
+        .withColumn("_prev_local", F.lag("datePosition").over(in_bucket))
+        .withColumn("_local_start", F.when(F.col("_prev_local").isNotNull() & gap_after(F.col("_prev_local")), F.col("_p")))
+    )
+    summary = local.groupBy("bikeNum", "_bucket").agg(
+        F.min("_p").alias("_first"), F.max("datePosition").alias("_last"), F.max("_local_start").alias("_local_latest")
+    )
+    over_buckets = Window.partitionBy("bikeNum").orderBy("_bucket")
+    prev_last = F.lag("_last").over(over_buckets)
+    summary = summary.withColumn("_prev_last", prev_last)
+    first_starts = F.col("_prev_last").isNull() | (
+        times.ntz_micros_between(F.col("_prev_last"), F.col("_first.datePosition")) > gap
+    )
+    summary = summary.withColumn(
+        "_bucket_latest", F.greatest(F.col("_local_latest"), F.when(first_starts, F.col("_first")))
+    )
+    before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        "bikeNum", "_bucket", "_prev_last", F.max("_bucket_latest").over(before).alias("_latest_before")
+    )
+    joined = local.join(carried, on=["bikeNum", "_bucket"], how="inner")
+    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_last"))
+    marker = F.when(prev.isNull() | gap_after(prev), F.col("_p"))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labelled = joined.withColumn("session", F.greatest(F.max(marker).over(upto), F.col("_latest_before")))
     sessions = labelled.groupBy("bikeNum", "session").agg(
-        F.count(F.lit(1)).alias("n_reports"), F.max(point).alias("last")
+        F.count(F.lit(1)).alias("n_reports"), F.max("_p").alias("last")
     )
     return sessions.select(
         "bikeNum",

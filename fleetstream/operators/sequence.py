@@ -49,7 +49,8 @@ def bucket_width(df: DataFrame, keys: list[str], time_micros: str, target_rows:
     return lo, max(MIN_WIDTH_MICROS, span * target_rows // busiest)
 
 
-def _bucketed(df: DataFrame, keys: list[str], time_micros: Column, target_rows: int) -> DataFrame:
+def bucketed(df: DataFrame, keys: list[str], time_micros: Column, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """`df` checkpointed, with column `_bucket`: its time bucket within each key."""
     rows = materialize(df.withColumn("_t", time_micros))
     origin, width = bucket_width(rows, keys, "_t", target_rows)
     return rows.withColumn("_bucket", F.floor((F.col("_t") - F.lit(origin)) / F.lit(width)).cast("long")).drop("_t")
@@ -71,7 +72,7 @@ def previous_in_order(
     key (typically the leading order column in microseconds).
     """
     rec = F.struct(*[F.col(c) for c in order_cols + carry_cols])
-    rows = _bucketed(df, keys, time_micros, target_rows)
+    rows = bucketed(df, keys, time_micros, target_rows)
     last = rows.groupBy(*keys, "_bucket").agg(F.max(rec).alias("_last"))
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.select(*keys, "_bucket", F.lag("_last").over(over_buckets).alias("_before"))
@@ -100,7 +101,7 @@ def running_max(
     staged = df
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr)
-    rows = _bucketed(staged, keys, time_micros, target_rows)
+    rows = bucketed(staged, keys, time_micros, target_rows)
     summary = rows.groupBy(*keys, "_bucket").agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in values])
     before_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
