@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.llm.byte_pair_codec import document_token_digests
+from fleetstream.llm.license_scan import license_summary
 from fleetstream.llm.near_duplicates import near_duplicate_groups
+from fleetstream.llm.secret_scan import secret_summary
 from fleetstream.llm.token_counts import document_token_counts
 
 
@@ -26,3 +28,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and the one of each group to keep."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and random strings in every document, as counts, a digest and positions."""
+    return secret_summary(table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document, as counts, positions and labels."""
+    return license_summary(table(spark, folder, "documents"))
