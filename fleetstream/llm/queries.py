@@ -9,6 +9,7 @@ from fleetstream.llm.license_scan import license_summary
 from fleetstream.llm.near_duplicates import near_duplicate_groups
 from fleetstream.llm.secret_scan import secret_summary
 from fleetstream.llm.token_counts import document_token_counts
+from fleetstream.llm.toxicity import toxic_documents
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document, as counts, positions and labels."""
     return license_summary(table(spark, folder, "documents"))
+
+
+def toxic(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents that aren't held out."""
+    return toxic_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
