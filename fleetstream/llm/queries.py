@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetstream.llm.byte_pair_codec import document_token_digests
 from fleetstream.llm.license_scan import license_summary
 from fleetstream.llm.near_duplicates import near_duplicate_groups
+from fleetstream.llm.ngram_filter import held_out, score_texts
 from fleetstream.llm.secret_scan import secret_summary
 from fleetstream.llm.token_counts import document_token_counts
 from fleetstream.llm.toxicity import toxic_documents
@@ -44,3 +45,8 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
 def toxic(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents that aren't held out."""
     return toxic_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of those that aren't held out."""
+    return score_texts(table(spark, folder, "documents"), ~held_out("doc_id"))

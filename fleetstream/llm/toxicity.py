@@ -46,7 +46,7 @@ class Sentences:
         self.distinct = [w.lower() for w in words.distinct]
         self.codes = self._spelled(words)
         owner = words.text_of_word()
-        end = np.fromiter((w[-1] in ".!?" for w in self.distinct[: len(words.distinct)]), bool, len(words.distinct))[words.codes]
+        end = np.fromiter((w.endswith((".", "!", "?")) for w in self.distinct[: len(words.distinct)]), bool, len(words.distinct))[words.codes]
         new = np.ones(len(owner), bool)
         new[1:] = end[:-1] | (owner[1:] != owner[:-1])
         since = np.arange(len(owner)) - np.maximum.accumulate(np.where(new, np.arange(len(owner)), 0))
@@ -167,7 +167,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> dict:
     whiten = vectors[:, keep] / np.sqrt(values[keep])
     x = s.sums((_kernel(s.distinct, columns) @ whiten).astype(np.float32))
     bad = toxic[s.owner]
-    score = s.sums(np.maximum(gain, 0) * (gain > np.quantile(gain, 0.999)))
+    score = s.sums(gain)
     for _ in range(ROUNDS):
         order = np.lexsort((-score, s.owner))
         rank = np.arange(len(order)) - np.searchsorted(s.owner[order], s.owner[order])
