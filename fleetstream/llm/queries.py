@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.llm.byte_pair_codec import document_token_digests
+from fleetstream.llm.decontamination import contaminated_documents
+from fleetstream.llm.languages import corpus_languages
 from fleetstream.llm.license_scan import license_summary
 from fleetstream.llm.near_duplicates import near_duplicate_groups
+from fleetstream.llm.nearest import nearest_vectors
 from fleetstream.llm.ngram_filter import held_out, score_texts
 from fleetstream.llm.secret_scan import secret_summary
 from fleetstream.llm.token_counts import document_token_counts
@@ -50,3 +53,18 @@ def toxic(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a model of those that aren't held out."""
     return score_texts(table(spark, folder, "documents"), ~held_out("doc_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return contaminated_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document and web page, with its probability."""
+    return corpus_languages(table(spark, folder, "documents"), table(spark, folder, "pages"))
+
+
+def neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
