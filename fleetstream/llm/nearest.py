@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Lines, and how many of a vector's projections must collide with the query's.
-LINES, COLLISIONS = 48, 30
+LINES, COLLISIONS = 24, 18
 #: Each widening multiplies the windows by this. It ends when the vectors to compare exceed both
 #: figures: a number for each neighbour wanted, and a share of the block's vectors.
-WIDENING, PER_NEIGHBOUR, SHARE = 1.25, 20, 0.04
+WIDENING, PER_NEIGHBOUR, SHARE = 1.15, 20, 0.5
 #: Vectors and queries that one task holds at a time.
 BLOCK_VECTORS, BLOCK_QUERIES = 25_000, 2_000
 
@@ -33,21 +33,23 @@ class ProjectedVectors:
         level = np.column_stack([vectors, np.sqrt(np.maximum(norms.max() - norms, 0))])
         self.lines = np.random.default_rng(7).normal(size=(level.shape[1], LINES))
         projected = (level @ self.lines).T
-        self.order = np.argsort(projected, axis=1, kind="stable").astype(np.int32)
+        self.order = np.argsort(projected, axis=1, kind="stable")
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
-        self.spread = projected.std() + 1e-12
+        self.width = 0.3 * projected.std() + 1e-12
 
     def near(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with the query on enough lines, once there are enough of them."""
         n = len(self.vectors)
         enough = min(n, max(PER_NEIGHBOUR * wanted, int(SHARE * n)))
         middle = (query * (self.longest / np.linalg.norm(query))) @ self.lines[:-1]
-        width = 0.3 * self.spread
+        width = self.width  # a little under what the last query needed
         while True:
-            spans = [row[np.searchsorted(at, m - width) : np.searchsorted(at, m + width, "right")] for row, at, m in zip(self.order, self.sorted, middle, strict=True)]
-            if sum(map(len, spans)) >= COLLISIONS * enough:
-                found = np.flatnonzero(np.bincount(np.concatenate(spans), minlength=n) >= COLLISIONS)
+            low, high = (np.array([np.searchsorted(at, m + w) for at, m in zip(self.sorted, middle, strict=True)]) for w in (-width, width))
+            if (high - low).sum() >= COLLISIONS * enough:
+                inside = np.concatenate([line[i:j] for line, i, j in zip(self.order, low, high, strict=True)])
+                found = np.flatnonzero(np.bincount(inside, minlength=n) >= COLLISIONS)
                 if len(found) >= enough:
+                    self.width = width / WIDENING**2
                     return found
             width *= WIDENING
 

@@ -141,10 +141,15 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     `labelled_samples(docs)`. Reads doc_id and text only. Null texts count as empty; repeated rows
     and null ids keep their rows; an empty table gives an empty result.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ratios = character_ratios(labelled_samples(docs)) if ratios is None else ratios
+    return _with_spans(docs.select("doc_id", "text"), ratios).select("doc_id", "spans")
+
+
+def _with_spans(docs: DataFrame, ratios: list[float] | None) -> DataFrame:
+    """doc_id, text and row (all of `docs`' columns) with the spans of each text's secrets."""
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    ratios = character_ratios(labelled_samples(rows)) if ratios is None else ratios
     model = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    found = docs.select("doc_id", "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, (p, _, _) in KINDS.items()))
+    found = rows.select("row", "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, (p, _, _) in KINDS.items()))
     judged = F.filter("random", lambda hit: ~hit.rlike(PLAIN) & _is_random(hit, model))
     none = F.expr("cast(array() as array<struct<start: int, order: int, end: int, long: boolean, hit: string>>)")
     spans = {k: F.when(F.size(k) > 0, _spans(F.col("text"), F.col(k), k)).otherwise(none) for k in BASE}
@@ -152,8 +157,10 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
         F.size(judged) > 0, F.filter(_spans(F.col("text"), F.col("random"), "random"), lambda s: ~s["hit"].rlike(PLAIN) & _is_random(s["hit"], model))
     ).otherwise(none)
     names = F.array(*map(F.lit, KINDS))
-    return found.select("doc_id", F.concat(*spans.values()).alias("spans")).select(
-        "doc_id",
+    return found.select("row", F.concat(*spans.values()).alias("spans")).select(
+        "row.doc_id",
+        "row.text",
+        "row",
         F.transform(
             F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end")))),
             lambda s: F.struct(s["start"].alias("start"), F.get(names, s["order"]).alias("kind"), s["end"].alias("end")),
@@ -161,6 +168,25 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     )
 
 
+def without_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
+    """`docs` with every secret in `text` replaced by its kind in square brackets.
+
+    Of overlapping spans, the first covers the others' shared part. All other columns and all rows
+    stay as they are, and a null text stays null.
+    """
+    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+
+    def cut(s: Column, span: Column) -> Column:
+        gap = F.substring(F.col("text"), s["at"] + 1, F.greatest(span["start"] - s["at"], F.lit(0)))
+        more = F.when(span["end"] > s["at"], F.array(gap, F.concat(F.lit("["), span["kind"], F.lit("]")))).otherwise(F.expr("cast(array() as array<string>)"))
+        return F.struct(F.greatest(s["at"], span["end"]).alias("at"), F.concat(s["parts"], more).alias("parts"))
+
+    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
+    masked = F.when(F.size("spans") > 0, F.aggregate("spans", first, cut, rest)).otherwise(F.col("text"))
+    own = [masked.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return _with_spans(docs, ratios).select(*own)
+
+
 def secret_summary(docs: DataFrame) -> DataFrame:
     """Secrets of every document as counts and as text.
 
