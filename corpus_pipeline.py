@@ -6,7 +6,7 @@ Parquet and reads it again for the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm.byte_pair_codec import encode_text
@@ -24,15 +24,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates: the one with the smallest doc_id."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    chosen = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi")
-    repeats = chosen.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeats.isEmpty():
-        return chosen.select(docs.columns)
-    # Rows that repeat an id: the first by text stays.
-    order = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last(), *[c for c in docs.columns if c not in ("doc_id", "text")])
-    return chosen.withColumn("nth_of_id", F.row_number().over(order)).where("nth_of_id = 1").select(docs.columns)
+    """Keep one document of every group of near-duplicates: its first in the table.
+
+    Rows are numbered in a written copy first, so null and repeated ids make no difference.
+    """
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "document.text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
