@@ -23,8 +23,9 @@ from fleetstream.llm.text_batches import Words, mix, slices
 SHINGLE_WORDS = 5
 #: Documents are linked if 100 * intersection >= 75 * union.
 PERCENT = 75
-#: 48 bands of 5 registers miss a pair of similarity 0.75 with a probability of 2 in a million.
-BANDS, BAND_REGISTERS = 48, 5
+#: 56 bands of 6 registers miss a pair of similarity 0.75 with a probability of 2 in 100,000, and
+#: seldom bring pairs together that only share a passage.
+BANDS, BAND_REGISTERS = 56, 6
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
