@@ -97,6 +97,7 @@ class Codec:
             if (a := known.get(t[:i])) is not None and (b := known.get(t[i:])) is not None
         }
         self.known: dict[str, list[int]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one pre-token."""
@@ -124,7 +125,17 @@ class Codec:
         return [t for t in tokens if t >= 0]
 
     def encode(self, text: str) -> list[int]:
-        return [t for word in SPLIT.findall(text) for t in self.encode_word(word)]
+        out, words = [], self.words
+        for word in SPLIT.findall(text):
+            ids = words.get(word)
+            if ids is None:
+                if len(words) >= CACHE_ENTRIES:
+                    words.clear()
+                ids = self.encode_word(word)
+                if len(word) < 64:
+                    words[word] = ids
+            out += ids
+        return out
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """Token ids of every text of a slice; each distinct chunk is encoded once."""

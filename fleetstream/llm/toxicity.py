@@ -26,7 +26,7 @@ GAPS = list(combinations(range(1, SPAN), 2))
 #: Subsequences are hashed into this many table entries.
 BUCKETS = 1 << 16
 #: Labelled documents of each class to learn from at most, and the longest of them in characters.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 1000, 20_000
+TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 800, 8_000
 #: Landmark words of the Nyström map: those most typical of toxic documents, and common ones.
 TYPICAL_WORDS, COMMON_WORDS = 160, 60
 #: Sentences are judged in pieces of this many words. Single words serve best: what makes a sentence
@@ -71,6 +71,11 @@ class Sentences:
         """Per sentence, the sum of its words' values."""
         return np.add.reduceat(values[self.codes], self.starts, axis=0) if len(self.starts) else values[:0]
 
+    def sums_of(self, pieces: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The same for some pieces only, with a row of values for each word."""
+        ends = np.append(self.starts, len(self.codes))
+        return np.stack([values[self.codes[ends[p] : ends[p + 1]]].sum(axis=0) for p in pieces])
+
     def best(self, scores: np.ndarray) -> np.ndarray:
         """Per text, its sentences' highest score; 0 for a text without words."""
         out = np.full(self.texts, -np.inf)
@@ -112,16 +117,17 @@ def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
     return np.bincount(who, weight * table[entry], minlength=len(words))
 
 
-def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of every word with every landmark, whose subsequences are the columns' entries."""
-    out = np.zeros((len(words), landmarks.shape[1]), np.float32)
+def _features(words: list[str], landmarks: np.ndarray, whiten: np.ndarray) -> np.ndarray:
+    """Nyström features of every word: its kernels with the landmarks, whose subsequences are the
+    columns' entries, times the inverse root of the landmarks' own kernel matrix."""
+    out = np.zeros((len(words), whiten.shape[1]), np.float32)
     for start in range(0, len(words), 1000):
         who, entry, weight = subsequences(words[start : start + 1000])
         order = np.argsort(who, kind="stable")
         who, entry, weight = who[order], entry[order], weight[order]
         if len(who):
             first = np.flatnonzero(np.concatenate([[True], who[1:] != who[:-1]]))
-            out[start + who[first]] = np.add.reduceat(weight[:, None] * landmarks[entry], first, axis=0)
+            out[start + who[first]] = np.add.reduceat(weight[:, None] * landmarks[entry], first, axis=0) @ whiten
     return out
 
 
@@ -165,7 +171,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> dict:
     values, vectors = np.linalg.eigh(columns.T.astype(np.float64) @ columns)
     keep = values > 1e-3 * values[-1]
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    x = s.sums((_kernel(s.distinct, columns) @ whiten).astype(np.float32))
+    features = _features(s.distinct, columns, whiten.astype(np.float32))
     bad = toxic[s.owner]
     score = s.sums(gain)
     for _ in range(ROUNDS):
@@ -173,8 +179,8 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> dict:
         rank = np.arange(len(order)) - np.searchsorted(s.owner[order], s.owner[order])
         taken = order[(rank == 0) | (~bad[order] & (rank < 6))]
         y = np.where(bad[taken], 1.0, -1.0)
-        w = _separate(x[taken], y, np.where(y > 0, 1 / (y > 0).sum(), 1 / (y < 0).sum()) * len(y) / 2)
-        score = x @ w[:-1] + w[-1]
+        w = _separate(s.sums_of(taken, features), y, np.where(y > 0, 1 / (y > 0).sum(), 1 / (y < 0).sum()) * len(y) / 2)
+        score = s.sums(features @ w[:-1]) + w[-1]
     margin, y = s.best(score), toxic.astype(float)
     scale, shift = 1.0, 0.0
     for _ in range(50):  # logistic regression of the labels on the margin, slightly damped
