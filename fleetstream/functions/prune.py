@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -20,14 +21,20 @@ class _Members(list):
     """The (name, value) members of a JSON object, in order, repeats kept."""
 
 
+def _text(value) -> str:
+    """JSON of a scalar; half of a surrogate pair, which UTF-8 cannot hold, stays an escape."""
+    out = json.dumps(value, ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", out)
+
+
 def _render(value) -> str:
     if isinstance(value, _Number):
         return str(value)
     if isinstance(value, _Members):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _render(v) for k, v in value) + "}"
+        return "{" + ",".join(_text(k) + ":" + _render(v) for k, v in value) + "}"
     if isinstance(value, list):
         return "[" + ",".join(_render(v) for v in value) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    return _text(value)
 
 
 def _pairs(pairs):

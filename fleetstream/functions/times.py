@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd'T'HH:mm:ss with ASCII digits and nothing around it.
+# yyyy-MM-dd'T'HH:mm:ss with ASCII digits and nothing around it; `$` would let a final newline pass.
 _SECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-POSITION_TIME_PATTERN = "^" + _SECONDS + "$"
-UPDATE_TIME_PATTERN = "^" + _SECONDS + r"\.[0-9]{6}$"
-STORED_UPDATE_TIME_PATTERN = "^" + _SECONDS + r"(\.[0-9]{1,6})?$"
+POSITION_TIME_PATTERN = "^" + _SECONDS + r"\z"
+UPDATE_TIME_PATTERN = "^" + _SECONDS + r"\.[0-9]{6}\z"
+STORED_UPDATE_TIME_PATTERN = "^" + _SECONDS + r"(\.[0-9]{1,6})?\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND

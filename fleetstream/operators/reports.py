@@ -65,13 +65,18 @@ def parse_json_once(df: DataFrame, text_col: str, schema, options, alias: str =
     return df.select("*", F.explode(F.array(parsed)).alias(alias))
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text, without trailing JSON white space, ends with a closing brace.
+def is_one_object(text: Column) -> Column:
+    """True when nothing but white space follows the object that a text begins with.
 
-    Spark's JSON reader stops after the first value, so text after a
-    complete object would otherwise go unnoticed.
+    Spark's JSON reader stops after the first value, so text after a complete object would
+    otherwise go unnoticed. Texts that don't end with a closing brace are refused at once. Where
+    braces are unbalanced, or one closes and another opens with no member name between, the text is
+    parsed again as the one element of an array, which further text makes invalid or longer.
     """
-    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    count = lambda brace: F.length(text) - F.length(F.replace(text, F.lit(brace), F.lit("")))
+    doubtful = (count("{") != count("}")) | text.rlike(r'\}[^"]*\{')
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")) & F.when(doubtful, F.coalesce(alone, F.lit(False))).otherwise(True)
 
 
 def truncate_int(x: Column) -> Column:
@@ -90,9 +95,10 @@ def check_reports(envelope: DataFrame) -> DataFrame:
     `document_error` and `typed_error` (null when valid).
     """
     decoded = envelope.withColumn("text", text.decode_utf8(F.col("value")))
+    decoded = decoded.withColumn("one_object", is_one_object(F.col("text")))  # before the generator, so it runs once
     parsed = parse_json_once(decoded, "text", schemas.RAW_REPORT, RAW_JSON_OPTIONS)
     r = F.col("r")
-    malformed = r.isNull() | r[schemas.CORRUPT].isNotNull() | ~ends_as_object(F.col("text"))
+    malformed = r.isNull() | r[schemas.CORRUPT].isNotNull() | ~F.col("one_object")
 
     def field(name: str) -> Column:
         return F.when(~malformed, r[name])

@@ -28,7 +28,7 @@ def _kafka_reader(reader, brokers: str, topic: str, start: str, max_per_batch: i
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", start)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if max_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_batch))

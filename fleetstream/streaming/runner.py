@@ -10,6 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 ONE_SECOND = "1 second"
 
 
+class BatchId(int):
+    """A micro-batch's number, with the identity of the query whose checkpoint counts it."""
+
+    run: str
+
+    def __new__(cls, number: int, run: str) -> BatchId:
+        self = super().__new__(cls, number)
+        self.run = run
+        return self
+
+
 def start(
     stream: DataFrame,
     process_batch: Callable[[DataFrame, int], None],
@@ -20,7 +31,13 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a `foreachBatch` query; `trigger=None` processes what is available, then stops."""
-    writer = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint).outputMode(output_mode)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # The query's id is kept in its checkpoint: a restart has the same, a new checkpoint another.
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        process_batch(batch, BatchId(batch_id, run))
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)

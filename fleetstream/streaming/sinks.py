@@ -1,9 +1,10 @@
 """Writers used inside `foreachBatch`, each idempotent by batch id.
 
 A micro-batch can be replayed after a failure. Every writer here puts a
-batch's rows under a `batch=<id>` partition and overwrites only the
+batch's rows under a `batch=<query>.<id>` partition and overwrites only the
 partitions that batch writes (dynamic partition overwrite), so a replay
-replaces its own earlier output and never doubles it.
+replaces its own earlier output and never doubles it. The query's identity
+comes from its checkpoint, so a run with another checkpoint only appends.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
     Partition folders are `leading`, then `batch`, then `partition_cols`.
     """
     (
-        df.withColumn(BATCH, F.lit(int(batch_id)))
+        df.withColumn(BATCH, F.lit(f"{getattr(batch_id, 'run', '')[:13]}.{int(batch_id):012d}"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*leading, BATCH, *partition_cols)
