@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstream.functions import geo, times
-from fleetstream.operators.sequence import bucketed, ntz_micros, previous_in_order, running_max
+from fleetstream.operators.sequence import bucketed, previous_in_order, running_max
 
 POSITION_COLUMNS = [
     "bikeNum",
@@ -82,8 +82,8 @@ def out_of_area(typed: DataFrame, lon_min: float, lon_max: float, lat_min: float
 def late_reports(typed: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Reports that arrive after a report of the same bike with a newer position.
 
-    Arrival order is (timestamp, partition, offset). Rows are split by
-    arrival-time bucket so that one busy bike does not sit in one task.
+    Arrival order is (timestamp, partition, offset). Rows are split into
+    ranges of arrival order so that one busy bike does not sit in one task.
     """
     bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
         "bikeNum", "timestamp", "partition", "offset", "datePosition", "lastUpdate"
@@ -96,7 +96,6 @@ def late_reports(typed: DataFrame, target_rows: int | None = None) -> DataFrame:
             "_seen": F.struct("datePosition", "lastUpdate"),
             "newest_seen": F.col("datePosition"),
         },
-        F.unix_micros(F.col("timestamp")),
         **_target(target_rows),
     )
     late = seen.filter(F.col("_seen") > F.struct("datePosition", "lastUpdate"))
@@ -114,7 +113,7 @@ def bike_sessions(typed: DataFrame, gap_seconds: int = 900, target_rows: int | N
     """Activity sessions per bike: a silent gap longer than `gap_seconds` starts a new one.
 
     One bucketed pass (see `sequence`): rows are checkpointed and shuffled
-    once by (bike, time bucket). Inside a bucket, a report more than the gap
+    once by (bike, range of reports). Inside a bucket, a report more than the gap
     after its predecessor starts a session. A small summary per bucket (its
     first report, last time and latest start) is carried across buckets to
     decide whether each bucket's first report starts a session and which
@@ -126,7 +125,7 @@ def bike_sessions(typed: DataFrame, gap_seconds: int = 900, target_rows: int | N
     bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
         "bikeNum", "datePosition", "lastUpdate", "offset", "partition", "coordX", "coordY"
     )
-    rows = bucketed(bikes, ["bikeNum"], ntz_micros(F.col("datePosition")), **_target(target_rows))
+    rows = bucketed(bikes, ["bikeNum"], RECENCY, **_target(target_rows))
     gap = gap_seconds * times.MICROS_PER_SECOND
 
     def gap_after(earlier: Column) -> Column:
@@ -187,8 +186,7 @@ def station_dwell(typed: DataFrame, target_rows: int | None = None) -> DataFrame
     bikes = typed.filter(F.col("bikeNum").isNotNull()).select(
         "bikeNum", "datePosition", "lastUpdate", "offset", "partition", "bikeInStation", "coordX", "coordY"
     )
-    t = ntz_micros(F.col("datePosition"))
-    with_prev = previous_in_order(bikes, ["bikeNum"], RECENCY, ["bikeInStation"], t, **_target(target_rows))
+    with_prev = previous_in_order(bikes, ["bikeNum"], RECENCY, ["bikeInStation"], **_target(target_rows))
     docked = F.col("bikeInStation") == 1
     starts = docked & (F.col("prev").isNull() | ~F.coalesce(F.col("prev.bikeInStation") == 1, F.lit(False)))
     point = F.struct(*[F.col(c) for c in RECENCY], F.col("coordX"), F.col("coordY"))
@@ -200,7 +198,7 @@ def station_dwell(typed: DataFrame, target_rows: int | None = None) -> DataFrame
     )
     marked = with_prev.withColumn("_mark", marker).drop("prev")
     labelled = running_max(
-        marked, ["bikeNum"], RECENCY, {"_latest": F.col("_mark")}, t, inclusive=True, **_target(target_rows)
+        marked, ["bikeNum"], RECENCY, {"_latest": F.col("_mark")}, inclusive=True, **_target(target_rows)
     )
     spans = labelled.filter(docked & (F.col("_latest.docked") == 1)).groupBy("bikeNum", F.col("_latest.p").alias("first")).agg(
         F.count(F.lit(1)).alias("n_reports"), F.max("datePosition").alias("dock_end")
@@ -223,7 +221,7 @@ def daily_distance(typed: DataFrame, target_rows: int | None = None) -> DataFram
         .withColumn("day", F.to_date(F.col("datePosition")))
     )
     with_prev = previous_in_order(
-        bikes, ["bikeNum", "day"], RECENCY, ["coordX", "coordY"], ntz_micros(F.col("datePosition")), **_target(target_rows)
+        bikes, ["bikeNum", "day"], RECENCY, ["coordX", "coordY"], **_target(target_rows)
     )
     step = geo.haversine_m(
         F.col("prev.coordY"), F.col("prev.coordX"), F.col("coordY"), F.col("coordX")

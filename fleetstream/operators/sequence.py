@@ -1,23 +1,17 @@
 """Per-key ordered computations that stay balanced when one key is huge.
 
 A window partitioned only by bike puts all of one bike's rows in one task,
-and one device may send a large share of all reports. These helpers split
-each key's rows into time buckets, compute a small per-bucket summary, carry
-it across buckets with a window over the summaries (one row per bucket),
-and finish inside each (key, bucket) partition. The big rows are shuffled
-once, by (key, bucket).
-
-The bucket width comes from the data: one aggregation finds the busiest
-key's row count and the time span, and the width is chosen so that the
-busiest key holds about `target_rows` rows per bucket (at least one
-second). Light keys then have few rows per bucket, and the summary is never
-larger than the rows.
-
-Both the summary and the rows derive from the input, so the input is first
-checkpointed (to the session's shared checkpoint folder): its upstream work,
-such as parsing the raw reports, then runs once instead of once per branch,
-and a lost executor recomputes from the checkpoint, not from the source.
-Callers pass only the columns they need, which keeps the checkpoint narrow.
+and one device may send a large share of all reports. These helpers sort all
+rows into ranges of (key, full order), so a busy key spans many ranges, even
+if all its times are equal. They compute a small summary of each key's part of
+a range, carry it across ranges with a window over the summaries, and finish
+inside each (key, range).
+
+The input is written to the session's shared checkpoint folder first, so its
+upstream work, such as parsing the raw reports, runs once although Spark
+samples the rows to find the ranges. The ranged rows are written too: every
+later step then sees the same ranges, also after a lost executor. Callers pass
+only the columns they need, which keeps both copies narrow.
 """
 
 from __future__ import annotations
@@ -28,7 +22,6 @@ from pyspark.sql import functions as F
 from fleetstream.session import checkpoint_root
 
 TARGET_ROWS = 1_000_000
-MIN_WIDTH_MICROS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -37,23 +30,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bucket_width(df: DataFrame, keys: list[str], time_micros: str, target_rows: int = TARGET_ROWS) -> tuple[int, int]:
-    """(origin, width) in microseconds so the busiest key has ~target_rows rows per bucket."""
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min(time_micros).alias("lo"), F.max(time_micros).alias("hi")
-    )
-    busiest, lo, hi = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).first()
-    if busiest is None:
-        return 0, MIN_WIDTH_MICROS
-    span = hi - lo + 1
-    return lo, max(MIN_WIDTH_MICROS, span * target_rows // busiest)
-
+def bucketed(df: DataFrame, keys: list[str], order_cols: list[str], target_rows: int = TARGET_ROWS) -> DataFrame:
+    """`df` checkpointed, with column `_bucket`: the range of (keys, order_cols) that a row lies in.
 
-def bucketed(df: DataFrame, keys: list[str], time_micros: Column, target_rows: int = TARGET_ROWS) -> DataFrame:
-    """`df` checkpointed, with column `_bucket`: its time bucket within each key."""
-    rows = materialize(df.withColumn("_t", time_micros))
-    origin, width = bucket_width(rows, keys, "_t", target_rows)
-    return rows.withColumn("_bucket", F.floor((F.col("_t") - F.lit(origin)) / F.lit(width)).cast("long")).drop("_t")
+    Ranges hold about `target_rows` rows each (fewer in a small table, which
+    still gets a range for every shuffle partition), and rise with the order.
+    """
+    rows = materialize(df)
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // target_rows))
+    ranged = rows.repartitionByRange(ranges, *keys, *order_cols)
+    return materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def previous_in_order(
@@ -61,18 +47,15 @@ def previous_in_order(
     keys: list[str],
     order_cols: list[str],
     carry_cols: list[str],
-    time_micros: Column,
     name: str = "prev",
     target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
     """Add struct column `name`: the previous row within `keys` in `order_cols` order.
 
-    The struct holds `order_cols` then `carry_cols`; null for a key's first
-    row. `time_micros` must be non-decreasing in `order_cols` order within a
-    key (typically the leading order column in microseconds).
+    The struct holds `order_cols` then `carry_cols`; null for a key's first row.
     """
     rec = F.struct(*[F.col(c) for c in order_cols + carry_cols])
-    rows = bucketed(df, keys, time_micros, target_rows)
+    rows = bucketed(df, keys, order_cols, target_rows)
     last = rows.groupBy(*keys, "_bucket").agg(F.max(rec).alias("_last"))
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.select(*keys, "_bucket", F.lag("_last").over(over_buckets).alias("_before"))
@@ -88,20 +71,18 @@ def running_max(
     keys: list[str],
     order_cols: list[str],
     values: dict[str, Column],
-    time_micros: Column,
     *,
     inclusive: bool = False,
     target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
     """For each row, the max of each value over the rows before it (and itself if `inclusive`).
 
-    `values` maps output names to expressions; rows are ordered by
-    `order_cols` within `keys`, and `time_micros` is non-decreasing in that order.
+    `values` maps output names to expressions; rows are ordered by `order_cols` within `keys`.
     """
     staged = df
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr)
-    rows = bucketed(staged, keys, time_micros, target_rows)
+    rows = bucketed(staged, keys, order_cols, target_rows)
     summary = rows.groupBy(*keys, "_bucket").agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in values])
     before_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
@@ -113,8 +94,3 @@ def running_max(
     for n in values:
         joined = joined.withColumn(n, F.greatest(F.max(f"_v_{n}").over(in_bucket), F.col(f"_b_{n}")))
     return joined.drop("_bucket", *[f"_v_{n}" for n in values], *[f"_b_{n}" for n in values])
-
-
-def ntz_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no zone involved."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetstream import schemas
 from fleetstream.operators import positions
 from fleetstream.session import work_dir
-from fleetstream.sources import table_path
+from fleetstream.sources import read_table, table_path
 from fleetstream.streaming import jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 
@@ -25,7 +25,6 @@ RAW = "raw_reports"
 STAGE = "stage_messages"
 INDEX = "index_documents"
 RUN_DATE = dt.date(2026, 1, 5)
-SINK_COLUMNS = ["source_partition", "source_offset", "key", "value"]
 
 
 def _spread(path: str) -> int | None:
@@ -90,35 +89,32 @@ def _typed(spark: SparkSession, folder: str, name: str, partitions: int = 4):
 
 def normalize_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the shipped job (quarantine mode) over the raw topic; return what it published."""
-    return spark.read.parquet(_normalize(spark, folder, "normalize")["dest"]).select(*SINK_COLUMNS)
+    return read_table(spark, _normalize(spark, folder, "normalize")["dest"], schemas.PUBLISHED)
 
 
 def stage_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stage documents published unkeyed to a file destination; return the published records."""
-    return spark.read.parquet(_normalize(spark, folder, "stage-sink")["dest"]).select(*SINK_COLUMNS)
+    return read_table(spark, _normalize(spark, folder, "stage-sink")["dest"], schemas.PUBLISHED)
 
 
 def typed_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the typed job (quarantine mode) over the raw topic; return the keyed records it published."""
-    return spark.read.parquet(_typed(spark, folder, "typed")["dest"]).select(*SINK_COLUMNS)
+    return read_table(spark, _typed(spark, folder, "typed")["dest"], schemas.PUBLISHED)
 
 
 def keyed_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records published keyed by device name over 4 destination partitions."""
-    return spark.read.parquet(_typed(spark, folder, "keyed-sink")["dest"]).select(*SINK_COLUMNS)
-
-
-QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "error", "value"]
+    return read_table(spark, _typed(spark, folder, "keyed-sink")["dest"], schemas.PUBLISHED)
 
 
 def document_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run the shipped job and return its quarantine table."""
-    return spark.read.parquet(_normalize(spark, folder, "doc-quarantine")["quarantine"]).select(*QUARANTINE_COLUMNS)
+    return read_table(spark, _normalize(spark, folder, "doc-quarantine")["quarantine"], schemas.QUARANTINE)
 
 
 def typed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run the typed job and return its quarantine table."""
-    return spark.read.parquet(_typed(spark, folder, "typed-quarantine")["quarantine"]).select(*QUARANTINE_COLUMNS)
+    return read_table(spark, _typed(spark, folder, "typed-quarantine")["quarantine"], schemas.QUARANTINE)
 
 
 def flow_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,12 +125,6 @@ def flow_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return doc.unionByName(typ).groupBy("path").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
-TYPED_INDEX_COLUMNS = [
-    "partition", "offset", "bikeInStation", "bikeNum", "battery", "coordX", "coordY",
-    "address", "datePosition", "lastUpdate", "index_name",
-]
-
-
 def direct_index_job(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Typed records appended to one index named for the run date."""
     work = work_dir(spark, "direct-index")
@@ -146,7 +136,7 @@ def direct_index_job(spark: SparkSession, folder: str, run_date: dt.date = RUN_D
             run_date=run_date, on_error="quarantine", outputs=outputs, trigger=None,
         )
     )
-    return spark.read.parquet(table).select(*TYPED_INDEX_COLUMNS)
+    return read_table(spark, table, schemas.TYPED_INDEX_DOCUMENT)
 
 
 def run_index_sink(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -160,13 +150,13 @@ STAGE_INDEX_COLUMNS = [
 ]
 
 
-def _stage_index(spark: SparkSession, folder: str, name: str, keep_failures: bool) -> str:
+def _stage_index(spark: SparkSession, folder: str, name: str, *, echo: bool, keep_failures: bool) -> str:
     work = work_dir(spark, name)
     table = os.path.join(work, "index")
     _run(
         jobs.stage_index_job(
             spark, _stage(folder), table, os.path.join(work, "checkpoint"),
-            echo=False, keep_failures=keep_failures, trigger=None,
+            echo=echo, keep_failures=keep_failures, trigger=None,
         )
     )
     return table
@@ -174,14 +164,14 @@ def _stage_index(spark: SparkSession, folder: str, name: str, keep_failures: boo
 
 def stage_index_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stage topic streamed into daily index partitions, parse failures tagged."""
-    table = _stage_index(spark, folder, "stage-index", True)
-    return spark.read.parquet(table).select(*STAGE_INDEX_COLUMNS, "tags", "message")
+    table = _stage_index(spark, folder, "stage-index", echo=True, keep_failures=True)
+    return read_table(spark, table, schemas.INDEX_DOCUMENT)
 
 
 def daily_index_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded stage documents appended to daily index partitions."""
-    table = _stage_index(spark, folder, "daily-index", False)
-    return spark.read.parquet(table).select(*STAGE_INDEX_COLUMNS)
+    table = _stage_index(spark, folder, "daily-index", echo=False, keep_failures=False)
+    return read_table(spark, table, schemas.INDEX_DOCUMENT).select(*STAGE_INDEX_COLUMNS)
 
 
 def raw_to_daily_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +183,7 @@ def raw_to_daily_index(spark: SparkSession, folder: str) -> DataFrame:
             spark, _raw(folder), table, os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"), trigger=None
         )
     )
-    return spark.read.parquet(table).select(*STAGE_INDEX_COLUMNS)
+    return read_table(spark, table, schemas.INDEX_DOCUMENT).select(*STAGE_INDEX_COLUMNS)
 
 
 def raw_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +192,7 @@ def raw_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     table, quarantine = os.path.join(work, "index"), os.path.join(work, "quarantine")
     for _ in range(2):
         jobs.raw_backfill(spark, _raw(folder), table, quarantine)
-    return spark.read.parquet(table).select(*STAGE_INDEX_COLUMNS)
+    return read_table(spark, table, schemas.INDEX_DOCUMENT).select(*STAGE_INDEX_COLUMNS)
 
 
 INDEX_DOC_COLUMNS = [

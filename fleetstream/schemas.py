@@ -17,6 +17,23 @@ ENVELOPE = T.StructType(
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# Columns of the tables that jobs write.
+PUBLISHED = "source_partition int, source_offset long, key binary, value binary"
+QUARANTINE = "partition int, offset long, timestamp timestamp, error string, value binary"
+INDEX_DOCUMENT = (
+    "partition int, offset long, index_name string, ingest_ts timestamp, bikeNum string, battery long, "
+    "location struct<lat: double, lon: double>, coordX double, coordY double, address string, "
+    "datePosition string, lastUpdate string, tags array<string>, message string"
+)
+TYPED_INDEX_DOCUMENT = (
+    "partition int, offset long, bikeInStation int, bikeNum string, battery int, coordX double, coordY double, "
+    "address string, datePosition timestamp_ntz, lastUpdate timestamp_ntz, index_name string"
+)
+CURRENT_POSITION = (
+    "bikeNum string, partition int, offset long, bikeInStation int, battery int, coordX double, coordY double, "
+    "address string, datePosition timestamp_ntz, lastUpdate timestamp_ntz"
+)
+
 # Name of the column the JSON reader fills with the text of a record it cannot read.
 CORRUPT = "_corrupt_record"
 

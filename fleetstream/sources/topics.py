@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +23,14 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def _kafka_reader(reader, brokers: str, topic: str, start: str, max_per_batch: int | None, group_id: str | None = None):
+def _kafka_reader(reader, brokers: str, topic: str, start: str, max_per_batch: int | None, group_id: str | None = None, options: dict[str, str] | None = None):
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", start)
         .option("failOnDataLoss", "true")
+        .options(**(options or {}))
     )
     if max_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_batch))
@@ -49,6 +51,7 @@ def read_topic(
     brokers: str | None = None,
     topic: str | None = None,
     min_partitions: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """All retained records of a topic, from the earliest offset, as one batch.
 
@@ -61,13 +64,13 @@ def read_topic(
     want = min_partitions or spark.sparkContext.defaultParallelism
     if brokers:
         df = (
-            _kafka_reader(spark.read, brokers, topic, "earliest", None)
+            _kafka_reader(spark.read, brokers, topic, "earliest", None, options=options)
             .option("endingOffsets", "latest")
             .option("minPartitions", str(want))
             .load()
         )
         return _envelope(df)
-    df = spark.read.schema(schemas.ENVELOPE).parquet(path)
+    df = spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE_COLUMNS)
     if scan_tasks(df) < want:
         df = df.repartition(want)
     return df
@@ -92,6 +95,7 @@ def read_topic_stream(
     max_records_per_batch: int | None = None,
     min_partitions: int | None = None,
     group_id: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A topic as a stream of envelope records.
 
@@ -102,9 +106,10 @@ def read_topic_stream(
     `max_files_per_batch` (files). `min_partitions` spreads each micro-batch
     over at least that many tasks (Kafka splits offset ranges; files are
     spread round-robin), for topics with fewer partitions than cores.
+    `options` go to the Kafka source as they are, such as kafka.security.protocol.
     """
     if brokers:
-        reader = _kafka_reader(spark.readStream, brokers, topic, start, max_records_per_batch, group_id)
+        reader = _kafka_reader(spark.readStream, brokers, topic, start, max_records_per_batch, group_id, options)
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         return _envelope(reader.load())
@@ -116,6 +121,7 @@ def read_topic_stream(
         df = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         df = reader.parquet(path)
+    df = df.select(*schemas.ENVELOPE_COLUMNS)
     return df.repartition(min_partitions) if min_partitions else df
 
 
@@ -124,3 +130,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table that a job wrote; none if it had nothing to write."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*spark.createDataFrame([], schema).columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -20,11 +20,15 @@ from fleetstream.streaming import jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 
 
-def parse_topic(spec: str, start: str = "earliest", max_per_batch: int | None = None, group_id: str | None = None) -> Topic:
+def parse_topic(
+    spec: str, start: str = "earliest", max_per_batch: int | None = None, group_id: str | None = None,
+    min_partitions: int | None = None, kafka_options: list[str] | None = None,
+) -> Topic:
     if spec.startswith("kafka://"):
         brokers, _, topic = spec[len("kafka://"):].partition("/")
-        return Topic(brokers=brokers, topic=topic, start=start, max_records_per_batch=max_per_batch, group_id=group_id)
-    return Topic(path=spec, start=start, max_files_per_batch=max_per_batch)
+        return Topic(brokers=brokers, topic=topic, start=start, max_records_per_batch=max_per_batch, group_id=group_id,
+                     min_partitions=min_partitions, options=dict(o.split("=", 1) for o in kafka_options or []))
+    return Topic(path=spec, start=start, max_files_per_batch=max_per_batch, min_partitions=min_partitions)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--start", choices=["earliest", "latest"], default="latest")
         s.add_argument("--max-per-batch", type=int)
         s.add_argument("--group-id", help="Kafka consumer group name")
+        s.add_argument("--min-partitions", type=int, help="tasks to spread each batch over, for topics with few partitions")
+        s.add_argument("--kafka-option", action="append", metavar="NAME=VALUE", help="passed to Kafka, as kafka.security.protocol=SSL; may be repeated")
         s.add_argument("--once", action="store_true", help="process what is available, then stop")
         return s
 
@@ -66,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--window-seconds", type=int, default=600)
     b = sub.add_parser("backfill", help="rebuild the daily index from the whole raw topic")
     b.add_argument("--source", required=True)
+    b.add_argument("--kafka-option", action="append", metavar="NAME=VALUE", help="passed to Kafka; may be repeated")
     b.add_argument("--table", required=True)
     b.add_argument("--quarantine", required=True)
     b.add_argument("--prefix", default="fleet-data-")
@@ -76,9 +83,9 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"fleetstream-{args.job}")
     if args.job == "backfill":
-        jobs.raw_backfill(spark, parse_topic(args.source), args.table, args.quarantine, prefix=args.prefix)
+        jobs.raw_backfill(spark, parse_topic(args.source, kafka_options=args.kafka_option), args.table, args.quarantine, prefix=args.prefix)
         return
-    source = parse_topic(args.source, args.start, args.max_per_batch, args.group_id)
+    source = parse_topic(args.source, args.start, args.max_per_batch, args.group_id, args.min_partitions, args.kafka_option)
     trigger = None if args.once else runner.ONE_SECOND
     if source.path and args.start == "latest":
         if not _has_checkpoint(spark, args.checkpoint):
@@ -86,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in ("normalize", "typed"):
         outputs = Outputs(quarantine=args.quarantine, metrics=args.metrics)
         run = jobs.normalize_job if args.job == "normalize" else jobs.typed_job
-        query = run(spark, source, parse_topic(args.destination), args.checkpoint, on_error=args.on_error,
+        query = run(spark, source, parse_topic(args.destination, kafka_options=args.kafka_option), args.checkpoint, on_error=args.on_error,
                     outputs=outputs, trigger=trigger, partitions=args.partitions)
     elif args.job == "direct-index":
         query = jobs.direct_index_job(spark, source, args.table, args.checkpoint, run_date=args.run_date, prefix=args.prefix,

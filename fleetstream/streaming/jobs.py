@@ -14,13 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schemas
 from fleetstream.functions import encode, text
 from fleetstream.operators import positions, reports, stage, tiles
-from fleetstream.sources import read_topic, read_topic_stream
+from fleetstream.sources import read_table, read_topic, read_topic_stream
 from fleetstream.streaming import runner, sinks
 
 
@@ -36,6 +37,10 @@ class Topic:
     max_records_per_batch: int | None = None
     min_partitions: int | None = None
     group_id: str | None = None
+    #: Further options of the Kafka source or sink, such as kafka.security.protocol.
+    options: dict[str, str] | None = None
+    #: First partition that a job writes in a folder of envelope files which several producers share.
+    first_partition: int = 0
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return read_topic_stream(
@@ -48,6 +53,7 @@ class Topic:
             max_records_per_batch=self.max_records_per_batch,
             min_partitions=self.min_partitions,
             group_id=self.group_id,
+            options=self.options,
         )
 
 
@@ -126,9 +132,10 @@ def _process_path(
             rejected_counts = obs.get
         if outputs.metrics:
             sent_n = sent.get["sent"]
+            received = batch.count()  # of the cached batch: measured apart from what was sent and rejected
             row = {
                 "path": path,
-                "received": sent_n + rejected_counts["rejected"],
+                "received": received,
                 "accepted": sent_n,
                 "sent": sent_n,
                 **{c: rejected_counts[c] for c in schemas.ERROR_CODES},
@@ -178,10 +185,11 @@ def normalize_job(
     stream = _validated_stream(spark, source, "document", on_error)
 
     def build(batch: DataFrame) -> DataFrame:
-        docs = reports.stage_json_documents(batch)
+        docs = reports.stage_json_documents(batch, ["partition", "offset", "timestamp"])
         return docs.select(
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
+            "timestamp",
             F.lit(None).cast("binary").alias("key"),
             text.encode_utf8(F.col("json")).alias("value"),
         )
@@ -189,7 +197,7 @@ def normalize_job(
     def write(out: DataFrame, batch_id: int) -> None:
         sinks.publish_records(
             out, batch_id, destination.path, brokers=destination.brokers, topic=destination.topic,
-            partitions=partitions, keyed=False,
+            partitions=partitions, first_partition=destination.first_partition, options=destination.options,
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -215,17 +223,19 @@ def typed_job(
     stream = _validated_stream(spark, source, "typed", on_error)
 
     def build(batch: DataFrame) -> DataFrame:
-        msgs = reports.typed_messages(batch)
+        msgs = reports.typed_messages(batch, ["partition", "offset", "timestamp"])
         return msgs.select(
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
+            "timestamp",
             "key",
             text.encode_utf8(F.col("value")).alias("value"),
         )
 
     def write(out: DataFrame, batch_id: int) -> None:
         sinks.publish_records(
-            out, batch_id, destination.path, brokers=destination.brokers, topic=destination.topic, partitions=partitions
+            out, batch_id, destination.path, brokers=destination.brokers, topic=destination.topic,
+            partitions=partitions, first_partition=destination.first_partition, options=destination.options,
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -360,8 +370,13 @@ def raw_backfill(
     Each day partition the input touches is replaced in full (dynamic
     partition overwrite); other days are left as they are, so a rerun gives
     the same table. The quarantine is replaced the same way.
+
+    A table that a streaming job writes keeps its batches apart inside each
+    day, so it is refused: a replaced day would make it unreadable.
     """
-    checked = reports.check_reports(read_topic(spark, source.path, brokers=source.brokers, topic=source.topic))
+    if sinks.BATCH in read_columns(spark, table):
+        raise ValueError(f"{table} is written by a streaming job; backfill into a table of its own")
+    checked = reports.check_reports(read_topic(spark, source.path, brokers=source.brokers, topic=source.topic, options=source.options))
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         docs = index_documents_from_raw(checked, prefix)
@@ -398,10 +413,22 @@ def rewrite_without_redeliveries(spark: SparkSession, table: str, staging: str)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(table)
 
 
-def _write_slot(df: DataFrame, table: str, batch_id: int) -> None:
+VERSION = "version long, batch string, slot int"
+
+
+def read_columns(spark: SparkSession, table: str) -> list[str]:
+    """Columns of a stored table; none if it doesn't exist or is empty."""
+    try:
+        return spark.read.parquet(table).columns
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return []
+
+
+def _write_slot(df: DataFrame, table: str, version: int, batch: str) -> None:
     (
-        df.withColumn("version", F.lit(int(batch_id)))
-        .withColumn("slot", F.lit(int(batch_id) % 2))
+        df.withColumns({"version": F.lit(version).cast("long"), "batch": F.lit(batch), "slot": F.lit(version % 2)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slot")
@@ -409,15 +436,6 @@ def _write_slot(df: DataFrame, table: str, batch_id: int) -> None:
     )
 
 
-def _read_versions(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def fleet_map_refresh(
     spark: SparkSession,
     source: Topic,
@@ -431,41 +449,34 @@ def fleet_map_refresh(
 ):
     """Keep a table of each bike's current position and a tile snapshot up to date.
 
-    The table has two slots, written alternately (slot = batch id mod 2) and
-    each holding its batch id as `version`. A batch reads the newest version
-    older than itself, upserts its typed records into it (a report replaces
-    a stored one only if it ranks higher) and overwrites the other slot,
-    then writes the tile snapshot of the result the same way. A replayed
-    batch finds the same predecessor and rebuilds the same version, and the
-    storage stays at two copies of a table of one row per bike.
-    Readers take the newest version (`latest_version`).
+    The table has two slots, written alternately (slot = version mod 2). A
+    batch reads the newest version, upserts its typed records into it (a
+    report replaces a stored one only if it ranks higher) and writes the
+    result as the next version over the older slot, then writes the tile
+    snapshot of the result the same way. Versions continue from the stored
+    table, also under a new checkpoint. Each names the batch that wrote it, so
+    a replayed batch starts from the same predecessor and rebuilds the same
+    version. Readers take the newest version (`latest_version`).
     """
     typed = reports.typed_records(reports.check_reports(source.stream(spark)), ["partition", "offset"])
 
-    def stored_before(batch_id: int) -> DataFrame | None:
-        versions = _read_versions(spark, positions_table)
-        if versions is not None:
-            before = versions.filter(F.col("version") < batch_id)
-            last = before.agg(F.max("version")).first()[0]
-            if last is not None:
-                return before.filter(F.col("version") == last).drop("version", "slot")
-        if initial:
-            return spark.read.parquet(initial)
-        return None
-
     def process(batch: DataFrame, batch_id: int) -> None:
+        name = sinks.batch_name(batch_id)
+        versions = read_table(spark, positions_table, f"{schemas.CURRENT_POSITION}, {VERSION}")
+        last = versions.where(F.col("batch") != name).agg(F.max("version")).first()[0]
+        stored = versions.where(F.col("version") == last) if last is not None else spark.read.parquet(initial) if initial else None
         latest = positions.latest_per_bike(batch)
-        stored = stored_before(batch_id)
         merged = latest if stored is None else positions.merge_positions(stored, latest)
-        _write_slot(merged, positions_table, batch_id)
-        current = spark.read.parquet(positions_table).filter(F.col("version") == batch_id).drop("version", "slot")
-        _write_slot(tiles.fleet_tile_counts(current, zoom), snapshot_table, batch_id)
+        version = (last or 0) + 1
+        _write_slot(merged, positions_table, version, name)
+        current = latest_version(spark, positions_table)
+        _write_slot(tiles.fleet_tile_counts(current, zoom), snapshot_table, version, name)
 
     return runner.start(typed, process, checkpoint, trigger=trigger)
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a two-slot table written by `fleet_map_refresh`."""
-    versions = spark.read.parquet(table)
+def latest_version(spark: SparkSession, table: str, schema: str = schemas.CURRENT_POSITION) -> DataFrame:
+    """The newest version of a two-slot table written by `fleet_map_refresh`; empty if there is none."""
+    versions = read_table(spark, table, f"{schema}, {VERSION}")
     last = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == last).drop("version", "slot")
+    return versions.filter(F.col("version") == last).drop("version", "batch", "slot")

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
+def batch_name(batch_id: int) -> str:
+    """A batch's name, which no batch of another checkpoint has."""
+    return f"{getattr(batch_id, 'run', '')[:13]}.{int(batch_id):012d}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (), leading: tuple[str, ...] = ()) -> None:
     """Write one micro-batch to a Parquet table, replacing only its own partitions.
 
     Partition folders are `leading`, then `batch`, then `partition_cols`.
     """
     (
-        df.withColumn(BATCH, F.lit(f"{getattr(batch_id, 'run', '')[:13]}.{int(batch_id):012d}"))
+        df.withColumn(BATCH, F.lit(batch_name(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*leading, BATCH, *partition_cols)
@@ -37,33 +42,44 @@ def publish_records(
     brokers: str | None = None,
     topic: str | None = None,
     partitions: int = 1,
-    keyed: bool = True,
+    first_partition: int = 0,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Publish (key, value) records to a topic or to envelope files.
 
-    `records` has source_partition, source_offset, key and value. For a
-    Kafka topic the producer assigns partitions by key (delivery is at
-    least once). For files, a record's destination partition is the hash of
-    its key modulo `partitions`, so one key always lands in one partition.
-    Keyed records are gathered per destination partition and written in
-    source order; unkeyed records need no order and are written by the
-    tasks that hold them, with no shuffle.
+    `records` has source_partition, source_offset, timestamp, key and value.
+    For a Kafka topic the producer assigns partitions by key (delivery is at
+    least once).
+
+    Files are a topic that the library can read again. One key always gets
+    the same one of `partitions` partitions, which are numbered from
+    `first_partition`; producers that share a folder each have their own. An
+    offset is made of the source's offset and, in its last 16 bits, partition:
+    it is unique, the same after a replay, and keeps the order of the source.
+    So any task may write any partition, and no shuffle is needed.
     """
     if brokers:
         (
             records.select("key", "value")
             .write.format("kafka")
+            .options(**(options or {}))
             .option("kafka.bootstrap.servers", brokers)
             .option("topic", topic)
             .save()
         )
         return
     spread = F.coalesce(F.col("key"), F.col("source_offset").cast("string").cast("binary"))
-    routed = records.withColumn("partition", F.pmod(F.xxhash64(spread), F.lit(partitions)).cast("int"))
-    if keyed:
-        routed = routed.repartition(partitions, "partition")
-    ordered = routed.sortWithinPartitions("partition", "source_partition", "source_offset")
-    write_batch(ordered, path, batch_id, ("partition",))
+    envelopes = records.select(
+        "key",
+        "value",
+        F.lit(topic or path.rstrip("/").rpartition("/")[2]).alias("topic"),
+        (F.lit(first_partition) + F.pmod(F.xxhash64(spread), F.lit(partitions))).cast("int").alias("partition"),
+        F.shiftleft("source_offset", 16).bitwiseOR(F.col("source_partition").cast("long")).alias("offset"),
+        "timestamp",
+        "source_partition",
+        "source_offset",
+    )
+    write_batch(envelopes.sortWithinPartitions("source_partition", "source_offset"), path, batch_id)
 
 
 def write_index(docs: DataFrame, table: str, batch_id: int) -> None:
@@ -77,12 +93,16 @@ def write_quarantine(rejected: DataFrame, table: str, batch_id: int) -> None:
 
 
 def print_preview(df: DataFrame, n: int, label: str = "", order: tuple[str, ...] = ("partition", "offset")) -> list:
-    """Print the first n rows of a batch in `order`; returns them."""
-    rows = df.orderBy(*order).limit(n).collect() if n else []
+    """Print the first n rows of a batch in `order` as JSON; returns them.
+
+    A row's document is its `json` or message `value`; rows with neither are printed whole.
+    """
+    document = next((F.col(c).cast("string") for c in ("json", "value") if c in df.columns), F.to_json(F.struct("*")))
+    rows = df.select("*", document.alias("_printed")).orderBy(*order).limit(n).collect() if n else []
     if rows:
         print(f"-------- {label} ({len(rows)} rows) --------")
         for r in rows:
-            print(r.asDict().get("json") or r.asDict())
+            print(r["_printed"])
     return rows
 
 

@@ -1,12 +1,17 @@
 import datetime as dt
 import json
 
+import pytest
+
 from fleetstream import schemas
 from fleetstream.functions.prune import prune_text
-from fleetstream.operators import reports, stage
-from fleetstream.streaming import state
+from fleetstream.operators import reports, sequence
+from fleetstream.plans import streams
+from fleetstream.sources import read_table
+from fleetstream.streaming import cli, jobs, sinks, state
 from fleetstream.streaming.runner import run_until_done
 from fleetstream.streaming.state import Topic
+from tests.helpers import rows_as_set
 
 REPORT = (
     '{"bike_in_station":0,"DeviceName":"0042","porcBattery":87,"geometry":{"type":"Point","coordinates":[-3.7,40.4]},'
@@ -44,3 +49,66 @@ def test_two_checkpoints_append_and_a_replay_does_not(spark, scratch):
     for checkpoint in ("one", "two", "two"):
         run_until_done(state.scan_to_table(spark, source, f"{scratch}/out", f"{scratch}/{checkpoint}", trigger=None))
     assert spark.read.parquet(f"{scratch}/out").count() == 6
+
+
+def test_published_reports_can_be_indexed(spark, scratch):
+    # Made-up reports; the normalize job's files are a topic that the index job reads.
+    envelope(spark, [REPORT % ("a, b", ""), REPORT % ("c", ""), "junk"]).write.parquet(f"{scratch}/raw")
+    raw, stage_topic = Topic(path=f"{scratch}/raw"), Topic(path=f"{scratch}/stage", first_partition=3)
+    outputs = jobs.Outputs(quarantine=f"{scratch}/q", metrics=f"{scratch}/m")
+    run_until_done(jobs.normalize_job(spark, raw, stage_topic, f"{scratch}/c1", on_error="quarantine", outputs=outputs, trigger=None))
+    run_until_done(jobs.stage_index_job(spark, stage_topic, f"{scratch}/index", f"{scratch}/c2", echo=False, trigger=None))
+    run_until_done(jobs.raw_to_daily_index(spark, raw, f"{scratch}/direct", f"{scratch}/q2", f"{scratch}/c3", trigger=None))
+    columns = ["index_name", "ingest_ts", "bikeNum", "battery", "location", "address", "lastUpdate"]
+    chained, direct = (read_table(spark, f"{scratch}/{t}", schemas.INDEX_DOCUMENT) for t in ("index", "direct"))
+    assert rows_as_set(chained, columns) == rows_as_set(direct, columns) and direct.count() == 2
+    assert {r.partition for r in chained.collect()} == {3} and chained.select("offset").distinct().count() == 2
+    flow = spark.read.parquet(f"{scratch}/m").first()
+    assert (flow.received, flow.sent, flow.malformed) == (3, 2, 1)
+    with pytest.raises(ValueError, match="streaming job"):
+        jobs.raw_backfill(spark, raw, f"{scratch}/direct", f"{scratch}/q3")
+
+
+def test_positions_continue_under_a_new_checkpoint(spark, scratch):
+    # Made-up reports: first nothing valid, then two bikes, then one of them again.
+    bike = lambda name: (REPORT % ("a", "")).replace("0042", name)
+    for i, bodies in enumerate((["junk"], [bike("1"), bike("2")], [bike("2")])):
+        envelope(spark, bodies).write.parquet(f"{scratch}/src{i}")
+        run_until_done(jobs.fleet_map_refresh(spark, Topic(path=f"{scratch}/src{i}"), f"{scratch}/positions", f"{scratch}/tiles", f"{scratch}/c{i}", trigger=None))
+        assert jobs.latest_version(spark, f"{scratch}/positions").count() == (0, 2, 2)[i]
+
+
+def test_a_clean_feed_has_an_empty_quarantine(spark, scratch):
+    envelope(spark, [REPORT % ("a", "")]).write.parquet(f"{scratch}/raw_reports.parquet")
+    assert streams.document_quarantine(spark, scratch).count() == 0
+    assert streams.typed_quarantine(spark, scratch).count() == 0
+
+
+def test_an_older_copy_in_a_later_batch_is_kept(spark, scratch):
+    # Made-up bodies: the second batch holds a copy that is three hours older.
+    t = dt.datetime(2026, 1, 5, 12)
+    for i, (offset, at) in enumerate(((1, t), (2, t - dt.timedelta(hours=3)))):
+        rows = [(None, b"same", "t", 0, offset, at), (None, None, "t", 0, offset + 10, at)]
+        spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.parquet(f"{scratch}/src/{i}")
+    source = Topic(path=f"{scratch}/src/*", max_files_per_batch=1)
+    run_until_done(state.stream_dedup(spark, source, f"{scratch}/out", f"{scratch}/c", buckets=2, trigger=None))
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 11, 12]
+
+
+def test_a_busy_key_spans_ranges_whatever_its_times(spark):
+    # 4,000 made-up reports of one bike at one time, and one from 1970.
+    rows = spark.range(4000).selectExpr("'b' AS bike", "IF(id = 7, 0, 1700000000) AS at", "id AS offset")
+    ranged = sequence.bucketed(rows, ["bike"], ["at", "offset"], target_rows=250)
+    assert ranged.groupBy("_bucket").count().agg({"count": "max"}).first()[0] < 1000
+    got = sequence.previous_in_order(rows, ["bike"], ["at", "offset"], [], target_rows=250).where("prev.offset IS NULL")
+    assert [r.offset for r in got.collect()] == [7]
+
+
+def test_kafka_options_pass_through():
+    topic = cli.parse_topic("kafka://b:9092/raw", min_partitions=8, kafka_options=["kafka.security.protocol=SSL"])
+    assert topic.options == {"kafka.security.protocol": "SSL"} and topic.min_partitions == 8
+
+
+def test_previews_print_documents(spark, capsys):
+    sinks.print_preview(envelope(spark, ['{"bikeNum":"1"}']), 3, "made up")
+    assert '\n{"bikeNum":"1"}\n' in capsys.readouterr().out
