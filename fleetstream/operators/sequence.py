@@ -31,15 +31,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bucketed(df: DataFrame, keys: list[str], order_cols: list[str], target_rows: int = TARGET_ROWS) -> DataFrame:
-    """`df` checkpointed, with column `_bucket`: the range of (keys, order_cols) that a row lies in.
+    """`df` checkpointed, with column `_bucket`: consecutive rows of (keys, order_cols), at most `target_rows`.
 
-    Ranges hold about `target_rows` rows each (fewer in a small table, which
-    still gets a range for every shuffle partition), and rise with the order.
+    Tasks sort ranges of about TARGET_ROWS rows, or of a shuffle partition's share in a smaller
+    table. Each cuts its range into buckets, whose numbers rise with the order.
     """
     rows = materialize(df)
-    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // target_rows))
-    ranged = rows.repartitionByRange(ranges, *keys, *order_cols)
-    return materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TARGET_ROWS))
+    ranged = rows.repartitionByRange(ranges, *keys, *order_cols).sortWithinPartitions(*keys, *order_cols)
+    return materialize(ranged.withColumn("_bucket", F.expr(f"monotonically_increasing_id() div {target_rows}")))
 
 
 def previous_in_order(

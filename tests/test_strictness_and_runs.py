@@ -99,7 +99,7 @@ def test_a_busy_key_spans_ranges_whatever_its_times(spark):
     # 4,000 made-up reports of one bike at one time, and one from 1970.
     rows = spark.range(4000).selectExpr("'b' AS bike", "IF(id = 7, 0, 1700000000) AS at", "id AS offset")
     ranged = sequence.bucketed(rows, ["bike"], ["at", "offset"], target_rows=250)
-    assert ranged.groupBy("_bucket").count().agg({"count": "max"}).first()[0] < 1000
+    assert ranged.groupBy("_bucket").count().agg({"count": "max"}).first()[0] <= 250
     got = sequence.previous_in_order(rows, ["bike"], ["at", "offset"], [], target_rows=250).where("prev.offset IS NULL")
     assert [r.offset for r in got.collect()] == [7]
 
