@@ -476,7 +476,9 @@ def fleet_map_refresh(
 
 
 def latest_version(spark: SparkSession, table: str, schema: str = schemas.CURRENT_POSITION) -> DataFrame:
-    """The newest version of a two-slot table written by `fleet_map_refresh`; empty if there is none."""
-    versions = read_table(spark, table, f"{schema}, {VERSION}")
+    """The newest version of a two-slot table written by `fleet_map_refresh`; no rows of `schema` if it has none."""
+    if not read_columns(spark, table):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.parquet(table)
     last = versions.agg(F.max("version")).first()[0]
     return versions.filter(F.col("version") == last).drop("version", "batch", "slot")
