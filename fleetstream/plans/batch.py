@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions import encode, geo, text
 from fleetstream.operators import clusters, duplicates, index, positions, reports, stage, stats, tiles
 from fleetstream.sources import read_topic, table_path
+from fleetstream.streaming.sinks import print_preview
 
 RAW = "raw_reports"
 STAGE = "stage_messages"
@@ -154,8 +155,9 @@ def typed_record_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The first n stage documents by (partition, offset), as published JSON."""
+    """Print the first n stage documents by (partition, offset), as published JSON, and return them."""
     docs = reports.stage_json_documents(checked(spark, folder))
+    print_preview(docs, n, "stage documents")
     return docs.orderBy("partition", "offset").limit(n)
 
 
