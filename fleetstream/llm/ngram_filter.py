@@ -8,14 +8,15 @@ the pair's share of its first word is mixed with the word's own frequency.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.llm.tables import written
+from fleetstream.llm.tables import LatestCopy, written
 from fleetstream.llm.text_batches import Words, mix, slices
 
 #: The filter is built in segments, each from the n-grams that hash to it; a segment gets about the
@@ -23,9 +24,9 @@ from fleetstream.llm.text_batches import Words, mix, slices
 SEGMENT_TOKENS = 1 << 20
 #: Probes an entry, and bits an entry: about one in 40 absent entries is taken for present.
 PROBES, ENTRY_BITS = 3, 8
-#: The whole filter has at most this many bits (128 MB), which bounds what is broadcast. In a larger
-#: corpus each segment leaves out its rarest n-grams, below the lowest count at which it fits.
-FILTER_BITS = 1 << 30
+#: Segments are broadcast in groups of about this many bytes. A filter that has more takes several
+#: passes over the texts, one group a pass.
+GROUP_BYTES = 128 << 20
 #: Weight of the word pair in the mixture, where the first word is known.
 PAIR_WEIGHT = 0.2
 #: Words with their exact counts that are broadcast; all others are joined.
@@ -111,59 +112,120 @@ def _places(low: np.ndarray, level: int, probe: int) -> np.ndarray:
         return mix(low + np.uint64(level * PROBES + probe + 1) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(8)
 
 
-def _segment_builder(most_bits: int):
-    def build(group: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(group["grams"].to_pylist()), np.uint8).reshape(-1, 6)
-        low = np.zeros((len(packed), 8), np.uint8)
-        low[:, :6] = packed
-        grams, at = np.unique(low.view(np.uint64).ravel(), return_inverse=True)
-        sizes = np.frombuffer(b"".join(group["sizes"].to_pylist()), np.uint8)
-        levels = 1 + np.log2(np.bincount(at, 2.0 ** (sizes / 16)) + 0.01).astype(np.int64)
-        floor = 1
-        while ENTRY_BITS * levels[levels >= floor].sum() > most_bits:
-            floor += 1
-        grams, levels = grams[levels >= floor], levels[levels >= floor]
-        bits = np.zeros(max(64, int(ENTRY_BITS * levels.sum() + 7) // 8 * 8), bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                bits[_places(grams[levels >= level], level, probe) % np.uint64(len(bits))] = True
-        return pa.table({"segment": group["segment"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+def _segment(group: pa.Table) -> pa.Table:
+    """The bits of one segment, as many as its n-grams and their levels need."""
+    packed = np.frombuffer(b"".join(group["grams"].to_pylist()), np.uint8).reshape(-1, 6)
+    low = np.zeros((len(packed), 8), np.uint8)
+    low[:, :6] = packed
+    grams, at = np.unique(low.view(np.uint64).ravel(), return_inverse=True)
+    sizes = np.frombuffer(b"".join(group["sizes"].to_pylist()), np.uint8)
+    levels = 1 + np.log2(np.bincount(at, 2.0 ** (sizes / 16)) + 0.01).astype(np.int64)
+    bits = np.zeros(max(64, int(ENTRY_BITS * levels.sum() + 7) // 8 * 8), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for probe in range(PROBES):
+            bits[_places(grams[levels >= level], level, probe) % np.uint64(len(bits))] = True
+    return pa.table({"segment": group["segment"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    return build
 
+def _counts(levels: np.ndarray) -> np.ndarray:
+    """Estimated counts of n-grams whose highest level in the filter is given; 0 for level 0."""
+    return np.where(levels > 1, 2.0 ** (levels.astype(np.float64) - 1) / np.log(2), levels)
 
-class CountFilter:
-    """The assembled filter: all segments' bits one after another."""
 
-    def __init__(self, segment_bits: int, segments: dict[int, bytes]):
-        self.shift = np.uint64(64 - segment_bits)
-        parts = [segments.get(s, bytes(8)) for s in range(1 << segment_bits)]
+class SegmentGroup:
+    """Neighbouring segments of the filter, their bits one after another."""
+
+    def __init__(self, segment_bits: int, first: int, parts: list[bytes]):
+        self.shift, self.first = np.uint64(64 - segment_bits), first
         self.sizes = np.array([8 * len(p) for p in parts], np.uint64)
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.uint64)
         self.bytes = np.frombuffer(b"".join(parts), np.uint8)
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Estimated counts: each level is probed until one is absent; 0 if the first is."""
-        out = np.zeros(len(hashes))
-        left = np.arange(len(hashes))
-        segment = (hashes >> self.shift).astype(np.int64)
-        low, start, size = hashes & np.uint64(0xFFFFFFFFFFFF), self.starts[segment], self.sizes[segment]
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """Levels of n-grams: each is probed until one is absent; 0 if the first is, or if the
+        n-gram belongs to another group."""
+        out = np.zeros(len(hashes), np.uint8)
+        segment = (hashes >> self.shift).astype(np.int64) - self.first
+        own = np.flatnonzero((segment >= 0) & (segment < len(self.sizes)))
+        low, start, size = hashes[own] & np.uint64(0xFFFFFFFFFFFF), self.starts[segment[own]], self.sizes[segment[own]]
+        left = np.arange(len(own))
         level = 1
         while len(left):
             for probe in range(PROBES):
                 at = start[left] + _places(low[left], level, probe) % size[left]
                 left = left[(self.bytes[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1]
-            out[left] = 1 if level == 1 else 2.0 ** (level - 1) / np.log(2)
+            out[own[left]] = level
             level += 1
         return out
 
 
+class CountFilter:
+    """The whole filter: a written table of segments, loaded a group at a time."""
+
+    def __init__(self, segment_bits: int, segments: DataFrame):
+        self.segment_bits, self.segments = segment_bits, segments
+        sizes = {r["segment"]: r["size"] for r in segments.select("segment", F.length("bits").alias("size")).collect()}
+        self.firsts, held = [0], 0
+        for segment in range(1 << segment_bits):
+            size = sizes.get(segment, 8)
+            if held and held + size > GROUP_BYTES:
+                self.firsts.append(segment)
+                held = 0
+            held += size
+
+    def group(self, n: int) -> SegmentGroup:
+        first, stop = [*self.firsts, 1 << self.segment_bits][n : n + 2]
+        rows = self.segments.where(F.col("segment").between(first, stop - 1)).collect()
+        parts = {r["segment"]: bytes(r["bits"]) for r in rows}
+        return SegmentGroup(self.segment_bits, first, [parts.get(s, bytes(8)) for s in range(first, stop)])
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Estimated counts of a few n-grams, looked up by the caller."""
+        return _counts(sum(self.group(n).levels(hashes) for n in range(len(self.firsts))))
+
+
 def build_filter(texts: DataFrame, tokens: int) -> CountFilter:
     """The filter of all words and word pairs of `texts`, whose number of tokens is given."""
     segment_bits = max(6, int(np.ceil(np.log2(max(1, tokens) / SEGMENT_TOKENS))))
     runs = texts.mapInArrow(_gram_counts(segment_bits), "segment long, grams binary, sizes binary")
-    built = runs.groupBy("segment").applyInArrow(_segment_builder(FILTER_BITS >> segment_bits), "segment long, bits binary")
-    return CountFilter(segment_bits, {r["segment"]: bytes(r["bits"]) for r in built.collect()})
+    built = runs.groupBy("segment").applyInArrow(_segment, "segment long, bits binary")
+    return CountFilter(segment_bits, written(built, "filter-segments"))
+
+
+def _token_levels(words: Words, group: SegmentGroup, before: pa.Array) -> np.ndarray:
+    """Levels of every token, and of its pair with the next one, in this group and those `before`.
+
+    `before` has each text's levels from earlier passes as bytes, or nulls in the first pass. The
+    pair that follows a text's end has no meaning.
+    """
+    hashes, _ = word_hashes(words)
+    single = group.levels(np.append(words.hashes(), END_HASH))
+    codes = np.full(len(hashes), len(single) - 1)
+    codes[np.arange(len(words.codes)) + words.text_of_word()] = words.codes
+    levels = np.zeros((len(hashes), 2), np.uint8)
+    levels[:, 0] = single[codes]
+    levels[:-1, 1] = group.levels(pair_hashes(hashes))
+    if before.null_count == 0:
+        levels += np.frombuffer(b"".join(before.to_pylist()), np.uint8).reshape(-1, 2)
+    return levels
+
+
+def _found_levels(shared: Broadcast) -> Callable[..., Column]:
+    """A function of texts and their levels so far that adds those in the broadcast group."""
+
+    @F.arrow_udf("binary")
+    def found(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, before in batches:
+            out, at = [], 0
+            for part in slices(texts):
+                words = Words(part)
+                levels = _token_levels(words, shared.value, before.slice(at, len(part)))
+                bounds = words.offsets + np.arange(len(words.offsets))
+                out += [levels[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                at += len(part)
+            yield pa.array(out, pa.binary())
+
+    return found
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -174,7 +236,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     the log10 probability by the filter's word and word-pair counts.
 
     Exact counts of the most common words are broadcast. The other words of each text are joined
-    with the table of all counts, so none is left out. Reads doc_id and text only. Null texts count
+    with the table of all counts, so none is left out. A filter of several groups is searched in as
+    many passes, which carry each token's levels along with its text. Reads doc_id and text only. Null texts count
     as empty and have one token, the end; repeated rows and null ids keep their rows.
     """
     spark = docs.sparkSession
@@ -184,22 +247,29 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     common = words.where((F.length("word") <= 64) & (F.col("word") != END)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
     ends = words.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
     whole = tokens + 0.5 * (distinct + 1)
-    shared = spark.sparkContext.broadcast((build_filter(texts, tokens), {r["word"]: r["n"] for r in common}))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", training.alias("training"), "text", F.lit(None).cast("binary").alias("levels"))
+    model = build_filter(texts, tokens)
+    copy = LatestCopy("text-levels")
+    for n in range(len(model.firsts) - 1):
+        shared = spark.sparkContext.broadcast(model.group(n))
+        rows = copy.replaced(rows.withColumn("levels", _found_levels(shared)("text", "levels")))
+        shared.destroy()
+    shared = spark.sparkContext.broadcast((model.group(len(model.firsts) - 1), {r["word"]: r["n"] for r in common}))
 
     @F.arrow_udf("struct<n_tokens: bigint, known: bigint, base: double, score: double, rare: array<string>>")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, exact = shared.value
-        for batch in batches:
-            parts = [_scored_slice(part, model, exact, ends, whole) for part in slices(batch)]
+    def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        last, exact = shared.value
+        for texts, before in batches:
+            parts, at = [], 0
+            for part in slices(texts):
+                parts.append(_scored_slice(part, before.slice(at, len(part)), last, exact, ends, whole))
+                at += len(part)
             if parts:
                 yield pa.concat_arrays(parts)
             else:
-                yield pa.array([], _scored_slice(pa.array([""], pa.large_string()), model, exact, ends, whole).type)
+                yield pa.array([], _scored_slice(pa.array([""], pa.large_string()), pa.nulls(1, pa.binary()), last, exact, ends, whole).type)
 
-    rows = written(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", training.alias("training"), scored("text").alias("s")).select("row", "doc_id", "training", "s.*"),
-        "scored-texts",
-    )
+    rows = written(rows.select("row", "doc_id", "training", scored("text", "levels").alias("s")).select("row", "doc_id", "training", "s.*"), "scored-texts")
     chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(whole))
     rest = (
         rows.select("row", F.explode("rare").alias("word"))
@@ -218,7 +288,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
-def _scored_slice(part: pa.Array, model: CountFilter, exact: dict[str, int], ends: int, whole: float) -> pa.Array:
+def _scored_slice(part: pa.Array, before: pa.Array, group: SegmentGroup, exact: dict[str, int], ends: int, whole: float) -> pa.Array:
     words = Words(part)
     n = np.fromiter((exact.get(w, -1) for w in words.distinct), np.int64, len(words.distinct))
     of_word = n[words.codes]
@@ -227,15 +297,13 @@ def _scored_slice(part: pa.Array, model: CountFilter, exact: dict[str, int], end
     rare = pa.array(words.distinct, pa.string()).take(pa.array(words.codes[~found]))
     rare_bounds = np.concatenate([[0], np.cumsum(~found)])[words.offsets]
 
-    hashes, bounds = word_hashes(words)
-    single = model.counts(np.append(words.hashes(), END_HASH))
-    codes = np.full(len(hashes), len(single) - 1)
-    codes[np.arange(len(words.codes)) + words.text_of_word()] = words.codes
-    count = single[codes]
+    levels = _token_levels(words, group, before)
+    bounds = words.offsets + np.arange(len(words.offsets))
+    count = _counts(levels[:, 0])
     chance = np.minimum((count + 0.5) / whole, 1.0)
-    before = count[:-1]
-    mixed = (1 - PAIR_WEIGHT) * chance[1:] + PAIR_WEIGHT * np.minimum(model.counts(pair_hashes(hashes)) / np.maximum(before, 1), 1.0)
-    paired = before > 0
+    first = count[:-1]
+    mixed = (1 - PAIR_WEIGHT) * chance[1:] + PAIR_WEIGHT * np.minimum(_counts(levels[:-1, 1]) / np.maximum(first, 1), 1.0)
+    paired = first > 0
     paired[bounds[1:-1] - 1] = False  # the first word of a text follows nothing
     chance[1:] = np.where(paired, mixed, chance[1:])
     total = np.add.reduceat(np.log10(chance), bounds[:-1]) if len(part) else np.zeros(0)

@@ -16,3 +16,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class LatestCopy:
+    """A table that is written anew in every pass; the copy of the pass before is removed then."""
+
+    def __init__(self, name: str):
+        self._name, self._made = name, None
+
+    def replaced(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._made
+        self._made = work_dir(spark, self._name)
+        df.write.parquet(self._made)
+        if before:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self._made)

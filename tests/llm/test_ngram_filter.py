@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetstream.llm import ngram_filter
 from fleetstream.llm.ngram_filter import held_out, score_texts
@@ -43,6 +44,20 @@ def test_filter_gives_counts_back(spark):
     assert np.allclose(found.counts(hashes[:3]), [64 / math.log(2), 1, 0])
 
 
+def test_every_count_is_kept_in_groups(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=300))) for i in range(200)] + [(200, None), (201, "")], "doc_id long, text string").repartition(3).localCheckpoint()
+    scores = lambda: {r.doc_id: r for r in score_texts(docs, F.lit(True)).collect()}
+    whole = scores()
+    monkeypatch.setattr(ngram_filter, "GROUP_BYTES", 50_000)
+    found = ngram_filter.build_filter(docs.select("text"), 60_202)
+    hashes, _ = ngram_filter.word_hashes(ngram_filter.Words(docs.select("text").where("doc_id < 50").toArrow()["text"].combine_chunks().cast("large_string")))
+    assert found.counts(hashes).min() >= 1
+    assert len(found.firsts) > 2
+    assert scores() == whole
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, ~held_out("doc_id")).collect() == []
