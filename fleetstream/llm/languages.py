@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from fleetstream.llm.tables import written
 from fleetstream.llm.text_batches import slices
 
-#: Labelled documents to learn trigrams from (expected number), and characters taken of each.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 2000, 4000
+#: Labelled documents of each language to learn trigrams from (expected number; all, if there are
+#: fewer), and characters taken of each.
+TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 500, 4000
 BUCKETS = 1 << 16
 #: Neighbouring trigrams depend on each other, so their evidence counts for less.
 TEMPER = 0.2
@@ -46,16 +47,18 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and per trigram each one's log-probability less that of an even distribution.
 
-    Learns from the declared `lang` of documents chosen by a hash of their id, whose expected number
-    is TRAINING_DOCUMENTS at any size of the corpus.
+    Learns every `lang` that a document with text declares, however rare. Its documents are chosen
+    by a hash, up to a place that about TRAINING_DOCUMENTS of them reach and the first one always.
     """
-    usable = docs.select("doc_id", "lang", "text").where("length(text) > 0 and length(lang) > 0")
-    share = int(min(1.0, TRAINING_DOCUMENTS / max(1, docs.count())) * 1e9)
-    rows = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**9)) <= share).select("lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text")).collect()
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(10**9))
+    usable = docs.where("length(text) > 0 and length(lang) > 0").select("lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), place.alias("place"))
+    last = F.greatest(F.min("place"), (F.lit(TRAINING_DOCUMENTS * 1e9) / F.count("*")).cast("long"))
+    limits = usable.groupBy("lang").agg(last.alias("last"))
+    rows = usable.join(F.broadcast(limits), "lang").where("place <= last").select("lang", "text").distinct().collect()
     names = sorted({r["lang"] for r in rows})
     table = np.zeros((BUCKETS, len(names)), np.float32)
     for n, name in enumerate(names):
-        hashed, _ = _trigrams(pa.array([r["text"] for r in rows if r["lang"] == name], pa.large_string()))
+        hashed, _ = _trigrams(pa.array(sorted(r["text"] for r in rows if r["lang"] == name), pa.large_string()))
         counts = np.bincount(hashed, minlength=BUCKETS) + 0.05
         table[:, n] = np.log(counts / counts.sum() * BUCKETS)
     return names, table

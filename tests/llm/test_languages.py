@@ -1,6 +1,7 @@
 import random
 
-from fleetstream.llm.languages import corpus_languages
+from fleetstream.llm import languages
+from fleetstream.llm.languages import corpus_languages, document_languages
 
 # Two invented languages.
 WORDS = {"aa": ["tar", "mor", "stel", "grun", "hort", "bram"], "bb": ["olia", "eumi", "aneo", "isua", "uvie", "ovai"]}
@@ -21,3 +22,14 @@ def test_languages_of_documents_and_pages(spark):
     assert (by[100].language, by[101].language) == ("bb", "aa")
     assert {r.page_id: r.language for r in got if r.page_id in (1, 2)} == {1: "aa", 2: "bb"}
     assert corpus_languages(d.limit(0), p.limit(0)).collect() == []
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(languages, "TRAINING_DOCUMENTS", 20)
+    rng = random.Random(9)
+    text = lambda lang: " ".join(rng.choice(WORDS[lang]) for _ in range(60))
+    rows = [(i, text("aa"), "aa" if i % 2 else None, "s") for i in range(3000)] + [(3000, text("bb"), "bb", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert languages.learn_trigrams(docs)[0] == ["aa", "bb"]
+    found = document_languages(docs).where("lang = 'bb'").first().found_language
+    assert (found.language, found.accepted) == ("bb", True)
