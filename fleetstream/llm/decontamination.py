@@ -4,7 +4,8 @@ Test items are the indexed documents and every passage of every text is a query.
 an item is its BM25 weight divided by the item's total, so a score is the share of the item that the
 passage holds and one threshold fits items of any length. Blocks of items keep each word's highest
 weight: a passage whose summed maxima stay under the threshold skips the block. What is retrieved
-counts only if the passage holds word triples of both the item's question and its answer.
+counts only if the passage holds word triples of both the item's question and its answer, or, where
+these are short, their words in order.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 #: Share of word triples of question and answer that must occur in the passage.
 OVERLAP = 0.6
+#: With fewer words than this, one changed word can break too many triples, so single words count too.
+SHORT_PART = 10
 #: Items in a block, and the text of the items that is indexed and broadcast at a time.
 BLOCK_ITEMS, INDEX_BYTES = 32, 32 << 20
 MARKS = ".,;:!?\"'()[]"
@@ -42,6 +45,19 @@ def _triples(words: list) -> set:
     return set(zip(words, words[1:], words[2:])) if len(words) > 2 else {tuple(words)}
 
 
+def _in_order(part: list[int], passage: list[int]) -> float:
+    """Share of the part's words that lie in the passage as in the part, with one word more at most."""
+    places = defaultdict(list)
+    for at, word in enumerate(passage):
+        places[word].append(at)
+    found = defaultdict(set)  # by the shift between part and passage
+    for n, word in enumerate(part):
+        for at in places.get(word, ()):
+            found[at - n].add(n)
+            found[at - n - 1].add(n)
+    return max(map(len, found.values()), default=0) / len(part)
+
+
 class ItemIndex:
     """An inverted index of test items; each word lists (item, weight) in order of item."""
 
@@ -57,7 +73,8 @@ class ItemIndex:
         mean = sum(map(len, bare)) / max(1, len(bare))
         self.terms: dict[str, int] = {}
         self.lists: list[list[tuple[int, float]]] = []
-        self.parts: list[tuple[set, set]] = []
+        #: Triples of question and answer, and the words of those that are short.
+        self.parts: list[list[tuple[set, list[int]]]] = []
         for n, words in enumerate(bare):
             weights = {
                 w: math.log(1 + (len(bare) - found[w] + 0.5) / (found[w] + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean))
@@ -71,7 +88,8 @@ class ItemIndex:
                 self.lists[term].append((n, x / total))
             cut = self._answer_start(texts[n][1])
             codes = [self.terms[w] for w in words]
-            self.parts.append((_triples(codes[:cut]), _triples(codes[cut:] or codes)))
+            # One or two words say nothing once one is changed; the whole item stands in for them.
+            self.parts.append([(_triples(x), (x if len(x) > 2 else codes) if len(x) < SHORT_PART else []) for x in (codes[:cut], codes[cut:] or codes)])
         blocks = -(-len(bare) // BLOCK_ITEMS)
         self.highest = np.zeros((len(self.terms) + 1, max(1, blocks)), np.float32)  # the last row: other words
         for term, found_in in enumerate(self.lists):
@@ -148,7 +166,7 @@ class ItemIndex:
                 continue
             held = _triples(passage) | set(zip(passage, passage[1:])) | {(t,) for t in passage}  # for parts under three words
             for n, score in found:
-                question, answer = (len(x & held) / len(x) for x in self.parts[n])
+                question, answer = (max(len(x & held) / len(x), _in_order(short, passage) if short else 0.0) for x, short in self.parts[n])
                 key = (int(owner[p]), n)
                 if min(question, answer) >= OVERLAP and score > best.get(key, {"score": 0.0})["score"]:
                     best[key] = {"item_id": self.ids[n], "first_word": int(nth[p] * self.stride), "score": score, "question": question, "answer": answer}

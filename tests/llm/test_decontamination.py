@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from fleetstream.llm import decontamination
 from fleetstream.llm.decontamination import ItemIndex, contaminated_documents
 
@@ -44,6 +46,21 @@ def test_search_equals_full_scoring():
     assert hits
 
 
+def test_one_changed_word_hides_no_item():
+    rng = random.Random(6)
+    words = [f"v{i}" for i in range(2000)]
+    items = [" ".join(rng.sample(words, q)) + ". " + " ".join(rng.sample(words, a)) for q, a in ((12, 6), (20, 7), (4, 9), (2, 8), (1, 12), (9, 9))]
+    index = ItemIndex(list(enumerate(items)))
+    for n, item in enumerate(items):
+        own = item.split()
+        copies = [[*own[:i], *put, *own[i + 1 :]] for i in range(len(own)) for put in (["other"], [], [own[i], "other"])]
+        found = index.matches(pa.array([" ".join(["before", *c, "after"]) for c in copies], pa.large_string()))
+        assert all([m["item_id"] for m in f] == [n] for f in found)
+        # The question alone, with another answer, is no copy.
+        cut = next(i for i, w in enumerate(own) if w[-1] == ".") + 1
+        assert index.matches(pa.array([" ".join([*own[:cut], *rng.sample(words, len(own) - cut)])], pa.large_string())) == [[]]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert contaminated_documents(docs, items).collect() == []
