@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.llm.byte_pair_codec import document_token_digests
+from fleetstream.llm.collocations import phrase_collocations
 from fleetstream.llm.decontamination import contaminated_documents
 from fleetstream.llm.languages import corpus_languages
 from fleetstream.llm.license_scan import license_summary
 from fleetstream.llm.near_duplicates import near_duplicate_groups
 from fleetstream.llm.nearest import nearest_vectors
 from fleetstream.llm.ngram_filter import held_out, score_texts
+from fleetstream.llm.ranked_search import best_documents
 from fleetstream.llm.secret_scan import secret_summary
 from fleetstream.llm.token_counts import document_token_counts
 from fleetstream.llm.toxicity import toxic_documents
@@ -68,3 +70,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_vectors(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return phrase_collocations(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit every benchmark item best."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
