@@ -33,3 +33,27 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert languages.learn_trigrams(docs)[0] == ["aa", "bb"]
     found = document_languages(docs).where("lang = 'bb'").first().found_language
     assert (found.language, found.accepted) == ("bb", True)
+
+
+def test_many_languages_take_little_memory():
+    """Evidence of 60 languages for a slice of 4 MB: under 200 MB, as for one language."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    texts = pa.array(["some words of a text " * 2000] * 100, pa.large_string())
+    peaks = []
+    for count in (1, 60):
+        table = np.random.default_rng(1).normal(size=(count, languages.BUCKETS)).astype(np.float32)
+        tracemalloc.start()
+        evidence = languages.evidence_of(texts, table)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert evidence.shape == (100, count)
+    assert max(peaks) < 200 << 20 and peaks[1] < 1.1 * peaks[0]
+
+
+def test_nothing_declared(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s"), (2, None, "", None)], "doc_id long, text string, lang string, source string")
+    assert [tuple(r.found_language) for r in document_languages(docs).collect()] == [(None, 0.9, True)] * 2
