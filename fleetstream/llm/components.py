@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.llm.tables import written
+from fleetstream.llm.tables import LatestCopy
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links are spread over tasks; the number of steps grows with the logarithm of the longest path.
     Null ends and links of a node with itself say nothing and are left out.
     """
-    links = written(links.select("a", "b").where("a <> b").distinct(), "links")
+    copy = LatestCopy("links")
+    links = copy.replaced(links.select("a", "b").where("a <> b").distinct())
     last = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         low = _lowest_neighbour(down)
         smaller = down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = written(smaller.unionByName(low.toDF("a", "b")).where("a <> b").distinct(), "links")
+        links = copy.replaced(smaller.unionByName(low.toDF("a", "b")).where("a <> b").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
             break

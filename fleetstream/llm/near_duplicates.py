@@ -2,7 +2,7 @@
 
 A document's set holds its distinct five-word shingles. The sketch deals the shingle hashes into
 buckets and stores the smallest of each as a floating-point number of 16 bits: its count of leading
-zeros and ten mantissa bits. Bands of registers give the candidate pairs. The share of equal
+zeros and ten mantissa bits. Bands of registers, whose gaps are filled, give the candidate pairs. The share of equal
 registers, corrected for chance collisions, drops hopeless pairs; the rest are compared in full.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.llm.components import connected_components
-from fleetstream.llm.tables import written
+from fleetstream.llm.tables import WorkTables, written
 from fleetstream.llm.text_batches import Words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -109,6 +109,41 @@ def sketch(text: Column | str) -> Column:
     return sketched(text)
 
 
+#: For every register, the others in a random order of its own.
+SOURCES = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS), (REGISTERS, 1)), axis=1)
+
+
+def without_gaps(marks: np.ndarray) -> np.ndarray:
+    """Rows of registers as 64-bit values, where an empty register borrows from a filled one.
+
+    Each tries the registers in its own order, and mixes the number of the try into what it finds.
+    So a short text's bands hold as many different values as a long one's: two texts that share one
+    shingle only don't meet in a band that holds nothing else.
+    """
+    out = marks.astype(np.uint64)
+    row, register = np.nonzero((marks == EMPTY) & (marks != EMPTY).any(axis=1)[:, None])
+    for n in range(REGISTERS):
+        if not len(row):
+            break
+        found = marks[row, SOURCES[register, n]]
+        filled = found != EMPTY
+        out[row[filled], register[filled]] = found[filled].astype(np.uint64) + np.uint64((n + 1) << 16)
+        row, register = row[~filled], register[~filled]
+    return out
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def band_values(packed: pa.Array) -> pa.Array:
+    """One hash for each band of a text's registers; none for an empty set."""
+    marks = np.frombuffer(b"".join(packed.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    values = without_gaps(marks).reshape(-1, BANDS, BAND_REGISTERS)
+    hashes = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(marks), 1))
+    with np.errstate(over="ignore"):
+        for k in range(BAND_REGISTERS):
+            hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(marks) + 1) * BANDS, pa.int32()), pa.array(hashes.ravel().view(np.int64)))
+
+
 @F.arrow_udf(T.DoubleType())
 def estimated_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Jaccard similarity from two texts' registers, less the matches that chance would give."""
@@ -139,27 +174,27 @@ def _pieces(texts: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
     return (texts.slice(i, rows) for i in range(0, len(texts), rows))
 
 
-def _texts_of(set_ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _texts_of(work: WorkTables, set_ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """set_id and text of one document of each listed set."""
     chosen = sets.join(set_ids.distinct(), "set_id").select("set_id", "first_id", "text_hash")
     same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    return written(docs.join(chosen, same).select("set_id", "text").dropDuplicates(["set_id"]), "near-texts")
+    return work.written(docs.join(chosen, same).select("set_id", "text").dropDuplicates(["set_id"]), "near-texts")
 
 
-def _star_links(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _star_links(work: WorkTables, members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between each band value's smallest set and its others."""
     marks = sets.select("set_id", "registers")
     pairs = members.where("set_id <> low").select(F.col("low").alias("a"), F.col("set_id").alias("b")).distinct()
-    near = written(
+    near = work.written(
         pairs.join(marks.toDF("a", "registers_a"), "a")
         .join(marks.toDF("b", "registers_b"), "b")
         .where(estimated_similarity("registers_a", "registers_b") >= PERCENT / 100 - SLACK)
         .select("a", "b"),
         "near-pairs",
     )
-    texts = _texts_of(near.select(F.col("a").alias("set_id")).union(near.select("b")), sets, docs)
+    texts = _texts_of(work, near.select(F.col("a").alias("set_id")).union(near.select("b")), sets, docs)
     both = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return written(both.where(similar("text_a", "text_b")).select("a", "b"), "star-links")
+    return work.written(both.where(similar("text_a", "text_b")).select("a", "b"), "star-links")
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -230,7 +265,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
 
 
-def _cross_links(members: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _cross_links(work: WorkTables, members: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between components that share a band value, from comparing all their sets there.
 
     The sets that meet a band value's largest component form a region with it. A region's outsiders
@@ -242,7 +277,7 @@ def _cross_links(members: DataFrame, groups: DataFrame, sets: DataFrame, docs: D
     )
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where("parts > 1")
-    regions = written(
+    regions = work.written(
         placed.join(mixed, "bucket").select(F.col("most.component").alias("region"), "set_id", "component").distinct(), "regions"
     )
     outside = F.col("component") != F.col("region")
@@ -257,10 +292,10 @@ def _cross_links(members: DataFrame, groups: DataFrame, sets: DataFrame, docs: D
         .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set_id", "component")
     )
     marked = cells.join(sets.select("set_id", "registers"), "set_id").select("cell", "set_id", "component", "registers")
-    hopeful = written(
+    hopeful = work.written(
         marked.repartition("cell").sortWithinPartitions("cell").mapInArrow(_hopeful, "cell long, set_id long, component long"), "hopeful"
     )
-    texts = _texts_of(hopeful.select("set_id"), sets, docs)
+    texts = _texts_of(work, hopeful.select("set_id"), sets, docs)
     ready = hopeful.join(texts, "set_id").select("cell", "component", "text")
     return ready.repartition("cell").sortWithinPartitions("cell").mapInArrow(_joined, "a long, b long")
 
@@ -292,22 +327,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("set_id", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("text_hash"), "low_id", "registers"),
         "shingle-sets",
     )
-    width = 2 * BAND_REGISTERS
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.struct(i.alias("band"), F.substring(F.col("registers"), i * width + 1, F.lit(width)).alias("part")),
-    )
-    banded = (
-        sets.select("set_id", F.explode(bands).alias("x"))
-        .where(F.col("x.part") != F.lit(b"\xff" * width))
-        .select("set_id", F.xxhash64("x.band", "x.part").alias("bucket"))
-    )
+    banded = sets.select("set_id", F.explode(band_values("registers")).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("set_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(shared, "bucket").select("bucket", "set_id", "low"), "band-members")
-
-    links = _star_links(members, sets, docs)
-    across = _cross_links(members, connected_components(links), sets, docs)
-    groups = written(connected_components(links.unionByName(across)), "components")
+    with WorkTables(docs.sparkSession) as work:
+        members = work.written(banded.join(shared, "bucket").select("bucket", "set_id", "low"), "band-members")
+        links = _star_links(work, members, sets, docs)
+        across = _cross_links(work, members, connected_components(links), sets, docs)
+        groups = written(connected_components(links.unionByName(across)), "components")
 
     classes = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "low_id", F.coalesce("component", "set_id").alias("component")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.session import work_dir
 
@@ -18,6 +18,32 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run has written and needs no more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class WorkTables:
+    """Tables that are needed only inside a `with` block; they are removed at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, []
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """As the function `written`."""
+        self._made.append(work_dir(self._spark, name))
+        df.write.parquet(self._made[-1])
+        return self._spark.read.schema(df.schema).parquet(self._made[-1])
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for path in self._made:
+            remove_table(self._spark, path)
+
+
 class LatestCopy:
     """A table that is written anew in every pass; the copy of the pass before is removed then."""
 
@@ -29,6 +55,5 @@ class LatestCopy:
         self._made = work_dir(spark, self._name)
         df.write.parquet(self._made)
         if before:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_table(spark, before)
         return spark.read.schema(df.schema).parquet(self._made)
