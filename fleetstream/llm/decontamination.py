@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.llm.tables import written
 from fleetstream.llm.text_batches import Words, slices
 
 K1, B = 1.2, 0.75
@@ -31,7 +33,7 @@ OVERLAP = 0.6
 #: With fewer words than this, one changed word can break too many triples, so single words count too.
 SHORT_PART = 10
 #: Items in a block, and the text of the items that is indexed and broadcast at a time.
-BLOCK_ITEMS, INDEX_BYTES = 32, 32 << 20
+BLOCK_ITEMS, INDEX_BYTES = 8, 8 << 20
 MARKS = ".,;:!?\"'()[]"
 
 MATCH = "array<struct<item_id: bigint, first_word: int, score: double, question: double, answer: double>>"
@@ -90,11 +92,12 @@ class ItemIndex:
             codes = [self.terms[w] for w in words]
             # One or two words say nothing once one is changed; the whole item stands in for them.
             self.parts.append([(_triples(x), (x if len(x) > 2 else codes) if len(x) < SHORT_PART else []) for x in (codes[:cut], codes[cut:] or codes)])
-        blocks = -(-len(bare) // BLOCK_ITEMS)
-        self.highest = np.zeros((len(self.terms) + 1, max(1, blocks)), np.float32)  # the last row: other words
+        #: Highest weight of every word that a block's items hold.
+        self.highest: list[dict[int, float]] = [{} for _ in range(-(-len(bare) // BLOCK_ITEMS))]
         for term, found_in in enumerate(self.lists):
             for n, x in found_in:
-                self.highest[term, n // BLOCK_ITEMS] = max(self.highest[term, n // BLOCK_ITEMS], x)
+                block = self.highest[n // BLOCK_ITEMS]
+                block[term] = max(block.get(term, 0.0), x)
         #: Half a passage: every item lies whole in one passage.
         self.stride = max([8, *map(len, bare)])
 
@@ -109,10 +112,8 @@ class ItemIndex:
         out = []
         for block in blocks:
             start, stop = block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS
-            cursors = []
-            for t in terms:
-                if (most := float(self.highest[t, block])) > 0:
-                    cursors.append([bisect_left(self.lists[t], (start, -1.0)), most, self.lists[t]])
+            most = self.highest[block]
+            cursors = [[bisect_left(self.lists[t], (start, -1.0)), most[t], self.lists[t]] for t in terms if t in most]
             while cursors:
                 cursors.sort(key=lambda c: c[2][c[0]][0])
                 bound, pivot = 0.0, None
@@ -152,17 +153,23 @@ class ItemIndex:
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
         first = words.offsets[owner] + nth * self.stride
         last = np.minimum(first + 2 * self.stride, words.offsets[owner + 1])
-        hopeful = np.zeros((len(owner), self.highest.shape[1]), bool)
-        for block in range(self.highest.shape[1]):
-            total = np.concatenate([[0], np.cumsum(self.highest[:, block].astype(np.float64)[terms])])
-            hopeful[:, block] = total[last] - total[first] >= THRESHOLD - 1e-6
+        blocks: dict[int, list[int]] = defaultdict(list)  # those that a passage may find something in
+        distinct: dict[int, np.ndarray] = {}
+        weight = np.zeros(other + 1)
+        for n, highest in enumerate(self.highest):
+            held = np.fromiter(highest, np.int64, len(highest))
+            weight[held] = np.fromiter(highest.values(), np.float64, len(highest))
+            total = np.concatenate([[0], np.cumsum(weight[terms])])
+            for p in np.flatnonzero(total[last] - total[first] >= THRESHOLD - 1e-6).tolist():
+                if p not in distinct:
+                    distinct[p] = np.unique(terms[first[p] : last[p]])
+                if weight[distinct[p]].sum() >= THRESHOLD - 1e-6:
+                    blocks[p].append(n)
+            weight[held] = 0
         best: dict[tuple[int, int], dict] = {}
-        for p in np.flatnonzero(hopeful.any(axis=1)):
+        for p in sorted(blocks):
             passage = terms[first[p] : last[p]].tolist()
-            distinct = set(passage) - {other}
-            tight = self.highest[list(distinct)].sum(axis=0) >= THRESHOLD - 1e-6
-            blocks = np.flatnonzero(hopeful[p] & tight).tolist()
-            if not blocks or not (found := self.search(distinct, blocks)):
+            if not (found := self.search(set(distinct[p].tolist()) - {other}, blocks[p])):
                 continue
             held = _triples(passage) | set(zip(passage, passage[1:])) | {(t,) for t in passage}  # for parts under three words
             for n, score in found:
@@ -197,14 +204,25 @@ def _searcher(shared: Broadcast):
     return searched
 
 
-def leaked_items(spark: SparkSession, text: Column | str, items: DataFrame) -> Column:
-    """An array of the test items that each text holds, with place, score and overlaps.
+def leak_searches(spark: SparkSession, items: DataFrame) -> Iterator[Callable[[Column | str], Column]]:
+    """For each group of test items, a function from texts to an array of the items that they hold.
 
-    A benchmark larger than INDEX_BYTES is searched group by group over the same texts, so what is
-    broadcast at once is bounded and no item is left out.
+    An array's elements have an item's id, place, score and overlaps. Only one group is indexed by a
+    worker at a time if the searches are used in separate steps.
     """
-    searches = [_searcher(spark.sparkContext.broadcast(shard))(text) for shard in item_shards(items)]
-    return F.concat(F.expr(f"cast(array() as {MATCH})"), *searches)
+    for shard in item_shards(items):
+        yield _searcher(spark.sparkContext.broadcast(shard))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `docs` whose text holds none of the test items.
+
+    A benchmark larger than INDEX_BYTES is searched group by group, and what remains is written
+    between them. Rows with a null or empty text stay, and repeated rows are treated alike.
+    """
+    for n, search in enumerate(leak_searches(docs.sparkSession, items)):
+        docs = (written(docs, "without-leaks") if n else docs).where(F.size(search("text")) == 0)
+    return docs
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -214,5 +232,6 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     first word (from 0) and figures. Texts and items that are null or empty match nothing; repeated
     rows each give their matches; empty tables give an empty result.
     """
-    found = docs.select("doc_id", leaked_items(docs.sparkSession, "text", items).alias("found"))
-    return found.where(F.size("found") > 0).select("doc_id", F.inline("found"))
+    found = [docs.select("doc_id", F.inline(search("text"))) for search in leak_searches(docs.sparkSession, items)]
+    none = docs.select("doc_id", F.inline(F.lit(None).cast(MATCH))).where("false")
+    return reduce(DataFrame.unionByName, found, none)

@@ -32,7 +32,7 @@ def test_planted_items_are_found_and_nothing_else(spark, monkeypatch):
 def test_search_equals_full_scoring():
     rng = random.Random(4)
     index = ItemIndex(list(enumerate(texts(rng, 150, 5, 30))))
-    blocks = list(range(index.highest.shape[1]))
+    blocks = list(range(len(index.highest)))
     hits = 0
     for _ in range(300):
         terms = set(rng.choices(range(len(index.terms)), k=rng.randrange(1, 200))) | set(range(rng.randrange(40)))
