@@ -20,8 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.text_batches import concat, slices, tokenizer_chunks
-from fleetstream.llm.token_counts import CACHE_ENTRIES, SPLIT
+from fleetstream.llm.text_batches import slices, tokenizer_chunks
+from fleetstream.llm.token_counts import SPLIT
+
+#: Memory that a worker's encoded strings may take, and what each takes beside its characters and ids.
+CACHE_BYTES, ENTRY_BYTES = 160 << 20, 190
+#: Arrays of ids that are decoded at a time.
+DECODED_ROWS = 1000
 
 
 class PerfectHash:
@@ -75,18 +80,57 @@ class PerfectHash:
         return n if n >= 0 and self.keys[n] == key else None
 
 
-class Codec:
-    """Encodes and decodes with the tokens of a rank file, whose ids are their ranks."""
+class Recent:
+    """Encoded strings of late, within CACHE_BYTES: the older half is forgotten when the newer is full."""
+
+    def __init__(self):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.size = 0
+
+    def get(self, key: str) -> bytes | None:
+        if (value := self.new.get(key)) is None and (value := self.old.get(key)) is not None:
+            self.put(key, value)
+        return value
+
+    def put(self, key: str, value: bytes) -> None:
+        self.size += ENTRY_BYTES + len(key) + len(value)
+        if self.size > CACHE_BYTES // 2:
+            self.new, self.old, self.size = {}, self.new, 0
+        self.new[key] = value
+
+
+def read_tokens(ranks: bytes) -> tuple[list[bytes], list[int]]:
+    """The tokens of a rank file and their ids."""
+    pairs = [line.split() for line in ranks.splitlines() if line]
+    return [base64.b64decode(t) for t, _ in pairs], [int(n) for _, n in pairs]
+
+
+class Decoder:
+    """Gives the bytes of token ids."""
+
+    def __init__(self, ranks: bytes):
+        tokens, ids = read_tokens(ranks)
+        table = [b""] * (max(ids) + 1)
+        for t, n in zip(tokens, ids, strict=True):
+            table[n] = t
+        self.table = pa.array(table, pa.binary())
+
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """The bytes of every list of token ids; null for a null list."""
+        tokens = self.table.take(ids.flatten())
+        bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        lists = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), tokens.cast(pa.large_binary()))
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
+        return pc.if_else(ids.is_valid(), joined, None) if ids.null_count else joined
+
+
+class Encoder:
+    """Encodes with the tokens of a rank file, whose ids are their ranks."""
 
     def __init__(self, ranks: bytes):
-        pairs = [line.split() for line in ranks.splitlines() if line]
-        self.ids = [int(n) for _, n in pairs]
-        tokens = [base64.b64decode(t) for t, _ in pairs]
+        tokens, self.ids = read_tokens(ranks)
         self.whole = PerfectHash(tokens)
-        self.bytes = [b""] * (max(self.ids) + 1)
-        for t, n in zip(tokens, self.ids, strict=True):
-            self.bytes[n] = t
-        self.table = pa.array(self.bytes, pa.binary())
         known = dict(zip(tokens, self.ids, strict=True))
         self.single = [known[bytes([b])] for b in range(256)]
         #: Two adjacent tokens' ids as one number -> id, and so rank, of the token they form.
@@ -96,8 +140,7 @@ class Codec:
             for i in range(1, len(t))
             if (a := known.get(t[:i])) is not None and (b := known.get(t[i:])) is not None
         }
-        self.known: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.known = Recent()
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one pre-token."""
@@ -124,49 +167,42 @@ class Codec:
                 heapq.heappush(heap, (r, h))
         return [t for t in tokens if t >= 0]
 
-    def encode(self, text: str) -> list[int]:
-        out, words = [], self.words
-        for word in SPLIT.findall(text):
-            ids = words.get(word)
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, as 32-bit numbers."""
+        if (ids := self.known.get(text)) is not None:
+            return ids
+        words, out = SPLIT.findall(text), []
+        for word in words:
+            ids = self.known.get(word)
             if ids is None:
-                if len(words) >= CACHE_ENTRIES:
-                    words.clear()
-                ids = self.encode_word(word)
+                ids = np.array(self.encode_word(word), np.int32).tobytes()
                 if len(word) < 64:
-                    words[word] = ids
-            out += ids
-        return out
+                    self.known.put(word, ids)
+            out.append(ids)
+        ids = b"".join(out)
+        if 1 < len(words) < 4 and len(text) < 64:
+            self.known.put(text, ids)
+        return ids
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """Token ids of every text of a slice; each distinct chunk is encoded once."""
         chunks, codes, bounds = tokenizer_chunks(texts)
-        known = self.known
-        if len(known) >= CACHE_ENTRIES:
-            known.clear()
-        encoded = []
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self.encode(chunk)
-                if len(chunk) < 64:
-                    known[chunk] = ids
-            encoded.append(ids)
-        lists = pa.array(encoded, pa.large_list(pa.int32())).take(pa.array(codes))
+        encoded = [self.encode(chunk) for chunk in chunks]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        flat = pa.array(np.frombuffer(b"".join(encoded), np.int32))
+        lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), flat).take(pa.array(codes))
         ends = lists.offsets.to_numpy()[bounds]
         return pa.LargeListArray.from_arrays(pa.array(ends - ends[0]), lists.flatten())
 
-    def decode_all(self, ids: pa.Array) -> pa.Array:
-        """The bytes of every list of token ids; null for a null list."""
-        tokens = self.table.take(ids.flatten())
-        bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        lists = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), tokens.cast(pa.large_binary()))
-        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
-        return pc.if_else(ids.is_valid(), joined, None) if ids.null_count else joined
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    return Encoder(ranks)
 
 
 @lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> Codec:
-    return Codec(ranks)
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(ranks)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -184,9 +220,10 @@ def encode_text(spark: SparkSession, text: Column | str, path: str | None = None
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks.value)
+        encoder = _encoder(ranks.value)
         for batch in batches:
-            yield concat([codec.encode_all(s) for s in slices(batch)], pa.list_(pa.int32()))
+            for part in slices(batch):
+                yield encoder.encode_all(part).cast(pa.list_(pa.int32()))
 
     return encoded(text)
 
@@ -197,22 +234,36 @@ def decode_ids(spark: SparkSession, ids: Column | str, path: str | None = None)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks.value)
+        decoder = _decoder(ranks.value)
         for batch in batches:
-            yield codec.decode_all(batch).cast(pa.binary())
+            for start in range(0, len(batch), DECODED_ROWS):
+                yield decoder.decode_all(batch.slice(start, DECODED_ROWS)).cast(pa.binary())
 
     return decoded(ids)
 
 
+def _round_trip(spark: SparkSession, text: Column | str, path: str | None) -> Column:
+    """(token_ids, decoded) of each text in one pass: its ids, and the bytes that these give again."""
+    ranks = spark.sparkContext.broadcast(read_ranks(path))
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(ranks.value), _decoder(ranks.value)
+        for batch in batches:
+            for part in slices(batch):
+                ids = encoder.encode_all(part)
+                yield pa.StructArray.from_arrays([ids.cast(pa.list_(pa.int32())), decoder.decode_all(ids).cast(pa.binary())], ["token_ids", "decoded"])
+
+    return both(text)
+
+
 def encoded_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id, token_ids and decoded (bytes) for every row of `docs`.
 
     Reads doc_id and text only. Null texts count as empty; repeated rows and null ids keep their
     rows; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", encode_text(spark, "text", path).alias("token_ids"))
-    return encoded.withColumn("decoded", decode_ids(spark, "token_ids", path))
+    return docs.select("doc_id", _round_trip(docs.sparkSession, "text", path).alias("both")).select("doc_id", "both.*")
 
 
 def document_token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetstream.llm.byte_pair_codec import Codec, document_token_digests, read_ranks
+from fleetstream.llm.byte_pair_codec import Encoder, document_token_digests, read_ranks
 from fleetstream.llm.token_counts import SPLIT, document_token_counts
 
 TEXTS = [None, "", " ", "  ", "a  b", " a ", "\n\n x", "x\n y\n\nz", "a<|endoftext|> b <|endoftext|>", "it's  we'll\t\tgo ", "\x1c a\x1c b", "é ñ 漢字 😀", "a\x85 b\r\n  b", "unbelievable " * 4000, "x" * 3000]
@@ -43,7 +43,7 @@ def test_ids_equal_the_tiktoken_library_and_decode_exactly(docs):
 
 
 def test_perfect_hash_is_minimal_and_exact():
-    whole = Codec(read_ranks()).whole
+    whole = Encoder(read_ranks()).whole
     assert sorted(whole.slots) == list(range(whole.size))
     assert all(whole.find(k) == n for n, k in enumerate(whole.keys[:2000])) and whole.find(b"no such token here") is None
 
