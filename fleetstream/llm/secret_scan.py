@@ -25,7 +25,7 @@ BASE = ("assign", "access", "hex")
 #: Tokens with these inside are found by their pattern already.
 PLAIN = "[0-9a-f]{16}|AKIA[A-Z0-9]{14}"
 #: Mean log-likelihood ratio per character (natural logarithm) from which a token counts as random.
-THRESHOLD = 0.5
+THRESHOLD = 1.0
 #: Expected number of documents that give samples of identifiers, and of random strings made.
 SAMPLE_DOCUMENTS, SAMPLE_STRINGS = 2000, 4000
 #: Characters of the models: ASCII.
@@ -36,20 +36,71 @@ SMOOTHING = 4.0
 BLOCK = 256
 
 
+#: Words common in names that programs and web addresses use.
+NAME_WORDS = (
+    "account action active address admin alert amount api app archive array article async auth avatar backup balance base batch body "
+    "bool buffer build button cache call cancel card cart category center channel char check city class clean client close code column "
+    "com comment commit common company compile complete config connect console contact content context control convert cookie copy count "
+    "country create current custom data database date debug default delete deploy description detail device dialog display document "
+    "domain download draft email enable encode end engine entity entry error event example execute export factory feature fetch field "
+    "file filter find first flag folder font form format function gateway general get global graph grid group handle hash header health "
+    "height hidden history home host html http icon id image import index info init input insert install int internal invoice is item job "
+    "json key label language last layout length level library license limit line link list load local location lock log login main manager "
+    "map max media member menu message meta method metric min mode model module month name native network new next node notification null "
+    "number object offset open option order org output override owner page panel parent parse path payment period phone photo picture port "
+    "post price print priority private process product profile project property provider public query queue quick random range rate read "
+    "record region register release remote remove render reply report request reset resource response result retry return role rollout root "
+    "route row rule run save schedule schema score screen script search section select send server service session set setting shared show "
+    "size sort source src stage start state static status step store string style submit summary support sync system table tag target task "
+    "team template test text theme thread time title token total trace track type unit update upload url user util validate value vendor "
+    "version video view visible web week weight widget width window word work worker write www year zone"
+).split()
+#: Expected number of strings made of those words.
+SAMPLE_NAMES = 20_000
+
+
+def _names(words: Column, number: Column) -> Column:
+    """An ordinary string made of a few words, in one of several styles chosen by a number."""
+    lower = F.transform(words, F.lower)
+    capital = F.array_join(F.transform(lower, F.initcap), "")
+    date = F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(number, F.lit(18000)).cast("int")), "yyyy/MM/dd")
+    digits = F.pmod(F.shiftrightunsigned(number, 20), F.lit(3000)).cast("string")
+    styles = [
+        F.array_join(lower, "_"),
+        F.concat(F.array_join(lower, "_"), F.lit("_"), digits),
+        F.upper(F.array_join(lower, "_")),
+        F.array_join(lower, "-"),
+        F.array_join(lower, "/"),
+        F.concat_ws("/", F.get(lower, F.lit(0)), date, F.array_join(F.slice(lower, 2, 9), "-")),
+        F.concat(F.get(lower, F.lit(0)), F.array_join(F.transform(F.slice(lower, 2, 9), F.initcap), "")),
+        F.concat(capital, digits),
+        F.concat_ws("-", F.translate(date, "/", "-"), F.array_join(lower, "-"), F.concat(F.lit("v"), F.substring(digits, 1, 1))),
+        F.repeat(F.element_at(F.array(*map(F.lit, "-_/+")), (F.pmod(number, F.lit(4)) + 1).cast("int")), 24),
+    ]
+    return F.get(F.array(*styles), F.pmod(F.shiftrightunsigned(number, 40), F.lit(len(styles))).cast("int"))
+
+
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Training strings (sample, random): words of some documents, and digests as random strings.
+    """Training strings (sample, random): ordinary names, paths and dates, and digests as random strings.
 
-    The documents are chosen by a hash of their id; SAMPLE_DOCUMENTS bounds their expected number
-    at any size of the corpus.
+    The ordinary ones are made of words of some documents and of NAME_WORDS. The documents are
+    chosen by a hash of their id; SAMPLE_DOCUMENTS bounds their expected number at any size of the
+    corpus.
     """
     share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())) * 1e9)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**9)) <= share)
-    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{6,}"), F.lit(0))).alias("sample"))
+    words = chosen.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,14}"), F.lit(0)).alias("words")).where(F.size("words") > 3)
+    groups = F.transform(F.sequence(F.lit(0), F.floor(F.size("words") / 4).cast("int") - 1), lambda i: F.slice("words", i * 4 + 1, F.lit(4)))
+    written = words.select(F.explode(groups).alias("words")).select("words", F.xxhash64("words").alias("number"))
+    spark, known = docs.sparkSession, F.lit(NAME_WORDS)
+    pick = lambda i: F.get(known, F.pmod(F.xxhash64("id", i), F.lit(len(NAME_WORDS))).cast("int"))
+    common = spark.range(SAMPLE_NAMES).select(F.transform(F.sequence(F.lit(1), F.lit(4)), pick).alias("words"), F.xxhash64("id").alias("number"))
+    ordinary = written.unionByName(common).select(_names(F.col("words"), F.col("number")).alias("sample"))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    made = docs.sparkSession.range(SAMPLE_STRINGS).select(
+    made = spark.range(SAMPLE_STRINGS).select(
         F.when(F.col("id") % 4 == 0, digest).otherwise(F.regexp_replace(F.base64(F.unhex(digest)), "=", "")).alias("sample")
     )
-    return words.withColumn("random", F.lit(False)).unionByName(made.withColumn("random", F.lit(True)))
+    return ordinary.withColumn("random", F.lit(False)).unionByName(made.withColumn("random", F.lit(True)))
 
 
 def _probabilities(pairs: dict[int, int]) -> list[float]:
