@@ -18,6 +18,9 @@ LINES, COLLISIONS = 24, 18
 #: Each widening multiplies the windows by this. It ends when the vectors to compare exceed both
 #: figures: a number for each neighbour wanted, and a share of the block's vectors.
 WIDENING, PER_NEIGHBOUR, SHARE = 1.15, 20, 0.5
+#: A block's vectors are searched in parts, each with lengths down to this share of its longest, as
+#: only vectors of similar length tell angles apart. The last of so many parts holds all shorter ones.
+PART_LENGTHS, PARTS = 0.6, 8
 #: Vectors and queries that one task holds at a time.
 BLOCK_VECTORS, BLOCK_QUERIES = 25_000, 2_000
 
@@ -35,21 +38,20 @@ class ProjectedVectors:
         projected = (level @ self.lines).T
         self.order = np.argsort(projected, axis=1, kind="stable")
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
-        self.width = 0.3 * projected.std() + 1e-12
+        self.width = 0.6 * projected.std() + 1e-12
 
     def near(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with the query on enough lines, once there are enough of them."""
         n = len(self.vectors)
         enough = min(n, max(PER_NEIGHBOUR * wanted, int(SHARE * n)))
         middle = (query * (self.longest / np.linalg.norm(query))) @ self.lines[:-1]
-        width = self.width  # a little under what the last query needed
+        width = self.width
         while True:
             low, high = (np.array([np.searchsorted(at, m + w) for at, m in zip(self.sorted, middle, strict=True)]) for w in (-width, width))
             if (high - low).sum() >= COLLISIONS * enough:
                 inside = np.concatenate([line[i:j] for line, i, j in zip(self.order, low, high, strict=True)])
                 found = np.flatnonzero(np.bincount(inside, minlength=n) >= COLLISIONS)
                 if len(found) >= enough:
-                    self.width = width / WIDENING**2
                     return found
             width *= WIDENING
 
@@ -61,14 +63,21 @@ def _search(k: int):
         is_query = group["query"].to_numpy().astype(bool)
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if is_query.any() and not is_query.all():
-            block, block_ids = ProjectedVectors(vectors[~is_query]), ids[~is_query]
+            stored, stored_ids = vectors[~is_query], ids[~is_query]
+            lengths = np.linalg.norm(stored, axis=1)
+            part = np.minimum(np.log(lengths / lengths.max()) / np.log(PART_LENGTHS), PARTS - 1).astype(int)
+            blocks = [(ProjectedVectors(stored[part == n]), stored_ids[part == n]) for n in np.unique(part)]
             for query_id, query in zip(ids[is_query], vectors[is_query], strict=True):
-                own = int((block_ids == query_id).sum())
-                found = block.near(query, k + own)
-                found = found[block_ids[found] != query_id]
-                scores = np.einsum("ij,j->i", block.vectors[found], query)
-                best = np.lexsort((block_ids[found], -scores))[:k]
-                out.append((np.full(len(best), query_id), block_ids[found][best], scores[best]))
+                found, scores = stored_ids[:0], np.zeros(0)
+                for block, block_ids in blocks:  # longest first; shorter ones may not reach the kth score
+                    if len(found) == k and block.longest * np.linalg.norm(query) < scores[-1]:
+                        break
+                    near = block.near(query, k + int((block_ids == query_id).sum()))
+                    near = near[block_ids[near] != query_id]
+                    found, scores = np.concatenate([found, block_ids[near]]), np.concatenate([scores, np.einsum("ij,j->i", block.vectors[near], query)])
+                    best = np.lexsort((found, -scores))[:k]
+                    found, scores = found[best], scores[best]
+                out.append((np.full(len(found), query_id), found, scores))
         columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
