@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm.byte_pair_codec import encode_text
-from fleetstream.llm.decontamination import leaked_items
+from fleetstream.llm.decontamination import without_leaks
 from fleetstream.llm.languages import document_languages
 from fleetstream.llm.near_duplicates import near_duplicate_groups
 from fleetstream.llm.secret_scan import without_secrets
@@ -18,9 +18,14 @@ from fleetstream.llm.tables import written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a known language, and put the language found in `lang`."""
-    found = document_languages(docs, "found_language").where("found_language.accepted")
-    return found.withColumn("lang", F.col("found_language.language")).select(docs.columns)
+    """Keep documents in a known language, and put the language found in `lang`.
+
+    Null and empty texts say nothing, so their record decides. Where no record declares a language,
+    all documents stay. Repeated rows are treated alike, and all other columns are kept.
+    """
+    name = max(docs.columns, key=len) + "_found"  # longer than any column's, so it clashes with none
+    found = document_languages(docs, name).where(F.col(name)["accepted"])
+    return found.select(*((F.coalesce(F.col(name)["language"], "lang") if c == "lang" else F.col(f"`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,19 +40,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.withColumn("leaked_items", leaked_items(spark, "text", items)).where(F.size("leaked_items") == 0).select(docs.columns)
+    """Drop documents that hold an item of the benchmark table. Null and empty texts hold none."""
+    return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret in the texts by its kind in square brackets; no document is dropped."""
+    """Replace every secret in the texts by its kind in square brackets.
+
+    No document is dropped, and a null text stays null.
+    """
     return without_secrets(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add token_ids, the byte-level BPE encoding of each text."""
-    return docs.withColumn("token_ids", encode_text(spark, "text"))
+    """Add token_ids, the byte-level BPE encoding of each text: an empty array for a null or empty one.
+
+    A column of that name is replaced.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "token_ids"]
+    return docs.select(*kept, encode_text(spark, "text").alias("token_ids"))
 
 
 STAGES = [
