@@ -69,14 +69,13 @@ def is_one_object(text: Column) -> Column:
     """True when nothing but white space follows the object that a text begins with.
 
     Spark's JSON reader stops after the first value, so text after a complete object would
-    otherwise go unnoticed. Texts that don't end with a closing brace are refused at once. Where
-    braces are unbalanced, or one closes and another opens with no member name between, the text is
-    parsed again as the one element of an array, which further text makes invalid or longer.
+    otherwise go unnoticed. As the one element of an array, such a text is invalid or makes the array
+    longer, unless it begins with a closing bracket; then it is invalid as an object's member.
     """
-    count = lambda brace: F.length(text) - F.length(F.replace(text, F.lit(brace), F.lit("")))
-    doubtful = (count("{") != count("}")) | text.rlike(r'\}[^"]*\{')
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")) & F.when(doubtful, F.coalesce(alone, F.lit(False))).otherwise(True)
+    member = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    closed = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    return closed & F.coalesce(alone, F.lit(False)) & F.when(text.rlike(r"\}\s*\]"), member).otherwise(True)
 
 
 def truncate_int(x: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions import encode, geo, text
-from fleetstream.operators import clusters, duplicates, index, positions, reports, stage, stats, tiles
+from fleetstream.operators import clusters, duplicates, index, positions, reports, sites, stage, stats, tiles, trips
 from fleetstream.sources import read_topic, table_path
 from fleetstream.streaming.sinks import print_preview
 
@@ -363,3 +363,13 @@ def station_dwell(spark: SparkSession, folder: str) -> DataFrame:
 def daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Metres each bike covered per report-clock day."""
     return positions.daily_distance(typed(spark, folder))
+
+
+def bike_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips from one docking to the next, with start, end and distance."""
+    return trips.bike_trips(typed(spark, folder))
+
+
+def dock_sites(spark: SparkSession, folder: str, zoom: int = 18, min_bikes: int = 2) -> DataFrame:
+    """Docking stations, found from where bikes report being docked."""
+    return sites.dock_sites(typed(spark, folder), zoom, min_bikes)

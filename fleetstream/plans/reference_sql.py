@@ -69,4 +69,6 @@ def reference_sql() -> dict[str, str]:
         "low_battery_bikes": over_raw("low_battery_bikes"),
         "stage_foreign_records": over_stage("stage_foreign_records"),
         "daily_index_sink": over_stage("daily_index_sink"),
+        "silence_alerts": over_raw("silence_alerts"),
+        "bike_trips": over_raw("bike_trips"),
     }

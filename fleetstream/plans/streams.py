@@ -18,7 +18,7 @@ from fleetstream import schemas
 from fleetstream.operators import positions
 from fleetstream.session import work_dir
 from fleetstream.sources import read_table, table_path
-from fleetstream.streaming import jobs, runner, state
+from fleetstream.streaming import alerts, cleanup, jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 
 RAW = "raw_reports"
@@ -58,7 +58,7 @@ def raw_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     table, cp = os.path.join(work, "table"), os.path.join(work, "checkpoint")
     for _ in range(2):
         _run(state.scan_to_table(spark, _raw(folder), table, cp, trigger=None))
-    return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
+    return read_table(spark, table, schemas.ENVELOPE_DDL)
 
 
 def _normalize(spark: SparkSession, folder: str, name: str):
@@ -216,7 +216,7 @@ def micro_batch_map(spark: SparkSession, folder: str) -> DataFrame:
     work = work_dir(spark, "micro-batch")
     table = os.path.join(work, "out")
     _run(state.micro_batch_map(spark, _raw(folder, max_files_per_batch=1), table, os.path.join(work, "cp"), trigger=None))
-    return spark.read.parquet(table).drop("batch")
+    return read_table(spark, table, f"partition int, offset long, {schemas.STAGE_DOCUMENT_DDL}")
 
 
 def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,10 +224,8 @@ def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     work = work_dir(spark, "fan-out")
     sink, preview = os.path.join(work, "sink"), os.path.join(work, "preview")
     _run(state.fan_out(spark, _raw(folder), sink, preview, os.path.join(work, "cp"), trigger=None))
-    return (
-        spark.read.parquet(sink).select(F.lit("sink").alias("output"), "partition", "offset")
-        .unionByName(spark.read.parquet(preview).select(F.lit("preview").alias("output"), "partition", "offset"))
-    )
+    read = lambda path, output: read_table(spark, path, "partition int, offset long").select(F.lit(output).alias("output"), "partition", "offset")
+    return read(sink, "sink").unionByName(read(preview, "preview"))
 
 
 def _last_emitted(emitted: DataFrame, keys: list[str]) -> DataFrame:
@@ -242,7 +240,7 @@ def current_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = work_dir(spark, "positions-stream")
     table = os.path.join(work, "emitted")
     _run(state.current_positions_stream(spark, _raw(folder), table, os.path.join(work, "cp"), trigger=None))
-    return _last_emitted(spark.read.parquet(table), ["bikeNum"]).select(*positions.POSITION_COLUMNS)
+    return _last_emitted(read_table(spark, table, f"{schemas.CURRENT_POSITION}, batch string"), ["bikeNum"]).select(*positions.POSITION_COLUMNS)
 
 
 def tile_counts_stream(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
@@ -250,7 +248,7 @@ def tile_counts_stream(spark: SparkSession, folder: str, zoom: int = 14) -> Data
     work = work_dir(spark, "tiles-stream")
     table = os.path.join(work, "emitted")
     _run(state.tile_counts_stream(spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, trigger=None))
-    return _last_emitted(spark.read.parquet(table), ["zoom", "x", "y"]).select("zoom", "x", "y", "n")
+    return _last_emitted(read_table(spark, table, "zoom int, x int, y int, n long, batch string"), ["zoom", "x", "y"]).select("zoom", "x", "y", "n")
 
 
 def windowed_tile_counts(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
@@ -262,7 +260,8 @@ def windowed_tile_counts(spark: SparkSession, folder: str, zoom: int = 14) -> Da
             spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, output_mode="update", delay=None, trigger=None
         )
     )
-    last = _last_emitted(spark.read.parquet(table), ["window_start", "zoom", "x", "y"])
+    schema = "window_start timestamp, window_end timestamp, zoom int, x int, y int, n long, batch string"
+    last = _last_emitted(read_table(spark, table, schema), ["window_start", "zoom", "x", "y"])
     return last.select("window_start", "window_end", "zoom", "x", "y", "n")
 
 
@@ -271,7 +270,7 @@ def stream_dedup(spark: SparkSession, folder: str, window_seconds: int = 600) ->
     work = work_dir(spark, "stream-dedup")
     table = os.path.join(work, "kept")
     _run(state.stream_dedup(spark, _raw(folder), table, os.path.join(work, "cp"), window_seconds=window_seconds, trigger=None))
-    return spark.read.parquet(table).select("partition", "offset", "timestamp", "value")
+    return read_table(spark, table, "partition int, offset long, timestamp timestamp, value binary")
 
 
 def fleet_map_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,3 +279,18 @@ def fleet_map_refresh(spark: SparkSession, folder: str) -> DataFrame:
     table, snapshot = os.path.join(work, "positions"), os.path.join(work, "tiles")
     _run(jobs.fleet_map_refresh(spark, _raw(folder), table, snapshot, os.path.join(work, "cp"), trigger=None))
     return jobs.latest_version(spark, table).select(*positions.POSITION_COLUMNS)
+
+
+def silence_alerts(spark: SparkSession, folder: str, limit_seconds: int = alerts.ONE_DAY) -> DataFrame:
+    """Alerts for bikes that sent nothing for a day, as they stand after the last batch."""
+    work = work_dir(spark, "silence-alerts")
+    table, changes = os.path.join(work, "activity"), os.path.join(work, "changes")
+    _run(alerts.silence_alerts(spark, _raw(folder), table, changes, os.path.join(work, "cp"), limit_seconds=limit_seconds, trigger=None))
+    return alerts.current_alerts(spark, table, limit_seconds)
+
+
+def index_cleanup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily index that the stage topic gives, cleaned of redelivered copies in place."""
+    table = _stage_index(spark, folder, "index-cleanup", echo=False, keep_failures=True)
+    cleanup.clean_index(spark, table, os.path.join(os.path.dirname(table), "journal"))
+    return read_table(spark, table, schemas.INDEX_DOCUMENT)

@@ -17,7 +17,13 @@ ENVELOPE = T.StructType(
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+ENVELOPE_DDL = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+
 # Columns of the tables that jobs write.
+STAGE_DOCUMENT_DDL = (
+    "bikeNum string, battery int, location struct<lat: double, lon: double>, coordX double, coordY double, "
+    "address string, datePosition string, lastUpdate string"
+)
 PUBLISHED = "source_partition int, source_offset long, key binary, value binary"
 QUARANTINE = "partition int, offset long, timestamp timestamp, error string, value binary"
 INDEX_DOCUMENT = (

@@ -380,7 +380,9 @@ def raw_backfill(
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         docs = index_documents_from_raw(checked, prefix)
-        docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(table)
+        covered = checked.select(encode.index_name(F.col("timestamp"), prefix).alias("index_name")).distinct()
+        stored = read_table(spark, table, "index_name string").distinct()
+        sinks.replace_partitions(docs, covered.join(stored, "index_name", "left_semi"), table, ["index_name"])
         rejected = reports.quarantine(checked, "document").withColumn(
             "index_name", encode.index_name(F.col("timestamp"), prefix)
         )
@@ -409,8 +411,7 @@ def rewrite_without_redeliveries(spark: SparkSession, table: str, staging: str)
         return
     kept = duplicates.without_redeliveries(docs).join(touched, "index_name", "left_semi")
     kept.write.mode("overwrite").partitionBy("index_name").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(table)
+    sinks.replace_partitions(spark.read.schema(docs.schema).parquet(staging), touched, table, ["index_name"])
 
 
 VERSION = "version long, batch string, slot int"
@@ -426,7 +427,17 @@ def read_columns(spark: SparkSession, table: str) -> list[str]:
         return []
 
 
-def _write_slot(df: DataFrame, table: str, version: int, batch: str) -> None:
+def version_before(spark: SparkSession, table: str, schema: str, batch: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest version of a two-slot table that `batch` didn't write; (0, None) if there is none."""
+    versions = read_table(spark, table, f"{schema}, {VERSION}")
+    last = versions.where(F.col("batch") != batch).agg(F.max("version")).first()[0]
+    if last is None:
+        return 0, None
+    # Only that slot's files are read, so the rows can still be used once the other slot is replaced.
+    return last, versions.where((F.col("slot") == last % 2) & (F.col("version") == last)).drop("version", "batch", "slot")
+
+
+def write_slot(df: DataFrame, table: str, version: int, batch: str) -> None:
     (
         df.withColumns({"version": F.lit(version).cast("long"), "batch": F.lit(batch), "slot": F.lit(version % 2)})
         .write.mode("overwrite")
@@ -462,15 +473,15 @@ def fleet_map_refresh(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         name = sinks.batch_name(batch_id)
-        versions = read_table(spark, positions_table, f"{schemas.CURRENT_POSITION}, {VERSION}")
-        last = versions.where(F.col("batch") != name).agg(F.max("version")).first()[0]
-        stored = versions.where(F.col("version") == last) if last is not None else spark.read.parquet(initial) if initial else None
+        last, stored = version_before(spark, positions_table, schemas.CURRENT_POSITION, name)
+        if stored is None and initial:
+            stored = spark.read.parquet(initial)
         latest = positions.latest_per_bike(batch)
         merged = latest if stored is None else positions.merge_positions(stored, latest)
-        version = (last or 0) + 1
-        _write_slot(merged, positions_table, version, name)
+        version = last + 1
+        write_slot(merged, positions_table, version, name)
         current = latest_version(spark, positions_table)
-        _write_slot(tiles.fleet_tile_counts(current, zoom), snapshot_table, version, name)
+        write_slot(tiles.fleet_tile_counts(current, zoom), snapshot_table, version, name)
 
     return runner.start(typed, process, checkpoint, trigger=trigger)
 

@@ -5,10 +5,15 @@ batch's rows under a `batch=<query>.<id>` partition and overwrites only the
 partitions that batch writes (dynamic partition overwrite), so a replay
 replaces its own earlier output and never doubles it. The query's identity
 comes from its checkpoint, so a run with another checkpoint only appends.
+
+Published files are different: another stream may have read them already, so
+they are never replaced. A batch's folder appears whole, once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
     )
 
 
+def publish_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch's rows to a folder that other streams read; a replayed batch changes nothing.
+
+    The files are written aside, where readers don't look, and appear together by one renaming.
+    """
+    spark = df.sparkSession
+    at = lambda name: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")
+    final, aside = at(f"{BATCH}={batch_name(batch_id)}"), f"_aside-{uuid.uuid4().hex}"
+    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(final):
+        return
+    df.write.parquet(f"{path}/{aside}")
+    if not files.rename(at(aside), final):
+        raise OSError(f"cannot publish {final}")
+
+
 def publish_records(
     records: DataFrame,
     batch_id: int,
@@ -56,7 +77,8 @@ def publish_records(
     `first_partition`; producers that share a folder each have their own. An
     offset is made of the source's offset and, in its last 16 bits, partition:
     it is unique, the same after a replay, and keeps the order of the source.
-    So any task may write any partition, and no shuffle is needed.
+    So any task may write any partition, and no shuffle is needed. A batch that
+    is published already stays as it is (`publish_once`).
     """
     if brokers:
         (
@@ -79,7 +101,7 @@ def publish_records(
         "source_partition",
         "source_offset",
     )
-    write_batch(envelopes.sortWithinPartitions("source_partition", "source_offset"), path, batch_id)
+    publish_once(envelopes.sortWithinPartitions("source_partition", "source_offset"), path, batch_id)
 
 
 def write_index(docs: DataFrame, table: str, batch_id: int) -> None:
@@ -87,6 +109,19 @@ def write_index(docs: DataFrame, table: str, batch_id: int) -> None:
     write_batch(docs, table, batch_id, leading=("index_name",))
 
 
+def replace_partitions(rows: DataFrame, touched: DataFrame, table: str, by: list[str]) -> None:
+    """Replace the partitions `touched` of a table by `rows`; a partition that gets none is left empty.
+
+    `touched` has the columns `by`. Spark replaces only partitions that it writes rows to, so an
+    emptied one is written on its own, as a file without rows. `rows` must not be read from `table`.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
+    none = rows.sparkSession.createDataFrame([], rows.drop(*by).schema)
+    for part in touched.join(rows.select(*by).distinct(), by, "left_anti").distinct().collect():
+        folder = "/".join(f"{name}={part[name]}" for name in by)
+        none.write.mode("overwrite").parquet(f"{table}/{folder}")
+
+
 def write_quarantine(rejected: DataFrame, table: str, batch_id: int) -> None:
     """Append a batch of rejected records (with their codes) to a quarantine table."""
     write_batch(rejected, table, batch_id)
