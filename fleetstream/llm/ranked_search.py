@@ -27,7 +27,7 @@ RESULTS = 20
 #: Text of the search items that is sent to the workers at a time.
 ITEM_BYTES = 8 << 20
 #: Term occurrences (documents times terms) of a block.
-BLOCK_POSTINGS = 3_000_000
+BLOCK_POSTINGS = 2_000_000
 #: Numbers under which documents and their terms are counted, beside the terms'.
 DOCUMENTS, WORDS = -1, -2
 
