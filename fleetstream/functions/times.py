@@ -17,6 +17,8 @@ _SECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 POSITION_TIME_PATTERN = "^" + _SECONDS + r"\z"
 UPDATE_TIME_PATTERN = "^" + _SECONDS + r"\.[0-9]{6}\z"
 STORED_UPDATE_TIME_PATTERN = "^" + _SECONDS + r"(\.[0-9]{1,6})?\z"
+# Date and time with a fraction of any length or none, as two groups.
+WIDE_TIME_PATTERN = "^(" + _SECONDS + r")(?:\.([0-9]{1,9}))?\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND

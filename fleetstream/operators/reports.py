@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetstream import schemas
 from fleetstream.functions import encode, geo, text, times
+from fleetstream.operators.sequence import materialize
 
 # JSON reader options: a record that breaks strict JSON is corrupt, not coerced.
 RAW_JSON_OPTIONS = {
@@ -169,6 +170,20 @@ def check_reports(envelope: DataFrame) -> DataFrame:
     )
 
 
+def with_wider_times(checked: DataFrame) -> DataFrame:
+    """Checked reports with both times read by a wider rule: no fraction of a second, or one of up to nine digits.
+
+    Position times drop the fraction and update times keep six digits. `typed_error` is null where
+    that mends a report whose times were its only fault.
+    """
+    part = lambda c, pattern, n: F.regexp_extract(c, pattern, n)
+    wide = times.WIDE_TIME_PATTERN
+    position = times.parse_position_time(part("in_datePosition", wide, 1))
+    update = times.parse_update_time(F.concat(part("in_lastUpdate", wide, 1), F.lit("."), F.rpad(part("in_lastUpdate", wide, 2), 6, "0")))
+    mended = (F.col("typed_error") == schemas.BAD_TIMESTAMP) & position.isNotNull() & update.isNotNull()
+    return checked.withColumns({"position_time": position, "update_time": update, "typed_error": F.when(~mended, F.col("typed_error"))})
+
+
 def decoded_messages(envelope: DataFrame) -> DataFrame:
     """partition, offset, text, utf8_valid for every record."""
     return envelope.select(
@@ -286,6 +301,36 @@ def typed_messages(checked: DataFrame, keep: list[str] | None = None) -> DataFra
     )
 
 
+def field_profile(envelope: DataFrame) -> DataFrame:
+    """Names and JSON types of the members that reports really have, with their share and time of use.
+
+    Every record that is one JSON object counts, whatever its members. Names are compared exactly,
+    with escapes resolved. A name that one object repeats counts once for each type.
+
+    Members are read as variants, so nothing about them is assumed and no Python runs. A member that
+    itself repeats a name inside needs `spark.sql.variant.allowDuplicateKeys`; otherwise its record
+    is left out.
+    """
+    decoded = envelope.select("timestamp", text.decode_utf8(F.col("value")).alias("text")).where(is_one_object(F.col("text")))
+    options = {k: v for k, v in RAW_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    members = decoded.select("timestamp", F.map_entries(F.from_json("text", "map<string, variant>", options)).alias("members")).where("members is not null")
+    kind = lambda v: F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    json_type = lambda v: (
+        F.when(v.isNull() | (kind(v) == "VOID"), "null")
+        .when(kind(v) == "OBJECT", "object").when(kind(v) == "ARRAY", "array").when(kind(v) == "STRING", "string").when(kind(v) == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+    used = F.array_distinct(F.transform("members", lambda m: F.struct(m["key"].alias("name"), json_type(m["value"]).alias("json_type"))))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit("").alias("json_type")))
+    counted = members.select("timestamp", F.explode(F.concat(used, whole)).alias("m")).groupBy("m.name", "m.json_type").agg(
+        F.count("*").alias("n_records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    counted = materialize(counted)
+    objects = counted.where("name is null").select("n_records").first()
+    share = F.col("n_records") / F.lit(objects[0] if objects else 1)
+    return counted.where("name is not null").select("name", "json_type", "n_records", share.alias("share"), "first_seen", "last_seen")
+
+
 def pruned_bodies(checked: DataFrame) -> DataFrame:
     """Bodies of JSON-object reports without the four unused feed fields.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions import encode, geo, text
-from fleetstream.operators import clusters, duplicates, index, positions, reports, sites, stage, stats, tiles, trips
+from fleetstream.operators import clusters, demand, duplicates, index, positions, reports, sites, stage, stats, tiles, trips
 from fleetstream.sources import read_topic, table_path
 from fleetstream.streaming.sinks import print_preview
 
@@ -16,6 +16,7 @@ INDEX = "index_documents"
 
 # Service area used when none is given: the city box of the fleet.
 SERVICE_AREA = {"lon_min": -3.9, "lon_max": -3.5, "lat_min": 40.3, "lat_max": 40.6}
+DEFAULT_WEEK = "2026-01-26 00:00:00"
 # Moments and ranges on the reports' own clock used when none is given.
 DEFAULT_AS_OF = "2026-01-19 00:00:00"
 DEFAULT_RANGE = ("2026-01-12 00:00:00", "2026-01-19 00:00:00")
@@ -373,3 +374,18 @@ def bike_trips(spark: SparkSession, folder: str) -> DataFrame:
 def dock_sites(spark: SparkSession, folder: str, zoom: int = 18, min_bikes: int = 2) -> DataFrame:
     """Docking stations, found from where bikes report being docked."""
     return sites.dock_sites(typed(spark, folder), zoom, min_bikes)
+
+
+def hourly_fleet_map(spark: SparkSession, folder: str, zoom: int = 14, max_age_seconds: int = 86_400) -> DataFrame:
+    """Bikes in each map tile at every full hour, for the map's time slider."""
+    return demand.hourly_fleet(typed(spark, folder), zoom, max_age_seconds)
+
+
+def trip_demand_forecast(spark: SparkSession, folder: str, week_start: str = DEFAULT_WEEK, zoom: int = 14) -> DataFrame:
+    """Trips expected to start in each map tile and hour of a week, beside those that did."""
+    return demand.trip_demand(bike_trips(spark, folder), week_start, zoom)
+
+
+def feed_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that the raw feed really sends, with their JSON types and first and last use."""
+    return reports.field_profile(raw(spark, folder))

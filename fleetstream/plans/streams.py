@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schemas
-from fleetstream.operators import positions
+from fleetstream.operators import history, positions, reports
 from fleetstream.session import work_dir
-from fleetstream.sources import read_table, table_path
+from fleetstream.sources import read_table, read_topic, table_path
 from fleetstream.streaming import alerts, cleanup, jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 
@@ -294,3 +294,21 @@ def index_cleanup_job(spark: SparkSession, folder: str) -> DataFrame:
     table = _stage_index(spark, folder, "index-cleanup", echo=False, keep_failures=True)
     cleanup.clean_index(spark, table, os.path.join(os.path.dirname(table), "journal"))
     return read_table(spark, table, schemas.INDEX_DOCUMENT)
+
+
+def quarantine_redrive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined reports that are re-admitted once their times are read by a wider rule."""
+    paths = _typed(spark, folder, "redrive")
+    table, journal = (os.path.join(os.path.dirname(paths["quarantine"]), name) for name in ("typed", "journal"))
+    cleanup.readmit_quarantined(spark, paths["quarantine"], table, journal)
+    return read_table(spark, table, schemas.TYPED_TABLE)
+
+
+def position_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean position history, merged from the daily indices and the raw topic."""
+    work = work_dir(spark, "position-history")
+    table, journal = os.path.join(work, "history"), os.path.join(work, "journal")
+    typed = reports.typed_records(reports.check_reports(read_topic(spark, table_path(folder, RAW))))
+    for rows in (history.from_index(spark.read.parquet(table_path(folder, INDEX))), history.from_raw(typed)):
+        cleanup.update_history(spark, table, rows, journal)
+    return read_table(spark, table, history.HISTORY).drop("arrived")

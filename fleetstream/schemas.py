@@ -35,6 +35,10 @@ TYPED_INDEX_DOCUMENT = (
     "partition int, offset long, bikeInStation int, bikeNum string, battery int, coordX double, coordY double, "
     "address string, datePosition timestamp_ntz, lastUpdate timestamp_ntz, index_name string"
 )
+TYPED_TABLE = (
+    "partition int, offset long, timestamp timestamp, bikeInStation int, bikeNum string, battery int, coordX double, "
+    "coordY double, address string, datePosition timestamp_ntz, lastUpdate timestamp_ntz"
+)
 CURRENT_POSITION = (
     "bikeNum string, partition int, offset long, bikeInStation int, battery int, coordX double, coordY double, "
     "address string, datePosition timestamp_ntz, lastUpdate timestamp_ntz"

@@ -1,4 +1,4 @@
-"""Removing redelivered copies from the daily index, in place, while a stream goes on appending to it."""
+"""Changing stored tables in place: cleaning the index, emptying the quarantine, and merging the position history."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schemas
+from fleetstream.operators import history, reports
 from fleetstream.operators.duplicates import redelivered_documents
 from fleetstream.operators.sequence import materialize
 from fleetstream.sources import read_table
@@ -25,23 +26,55 @@ def clean_index(spark: SparkSession, table: str, journal: str) -> int:
     remains of them is first written to `journal`, a folder for this job alone. If a run is cut off
     while it replaces folders, the next one finds them there and finishes that first.
     """
-    rows, parts = f"{journal}/rows", f"{journal}/parts"
     schema = f"{schemas.INDEX_DOCUMENT}, {sinks.BATCH} string"
-
-    def replace() -> None:
-        touched = read_table(spark, parts, "index_name string, batch string")
-        if not touched.isEmpty():
-            sinks.replace_partitions(read_table(spark, rows, schema), touched, table, PART)
-            touched.limit(0).write.mode("overwrite").parquet(parts)
-
-    replace()
+    swap = sinks.PartitionSwap(spark, table, schema, PART, journal)
+    swap.finish()
     documents = read_table(spark, table, schema)
     removed = materialize(redelivered_documents(documents, ["ingest_ts", "partition", "offset", *PART]))
     count = removed.count()
     if count:
         touched = removed.select(*PART).distinct()
         kept = documents.join(touched, PART, "left_semi").join(removed, ["partition", "offset", *PART], "left_anti")
-        kept.select(*documents.columns).write.mode("overwrite").parquet(rows)
-        touched.write.mode("overwrite").parquet(parts)
-        replace()
+        swap.replace(kept.select(*documents.columns), touched)
     return count
+
+
+def readmit_quarantined(spark: SparkSession, quarantine: str, table: str, journal: str) -> int:
+    """Move reports whose only fault is how a time is spelled from a quarantine to a typed table; returns their number.
+
+    Times may have no fraction or one of any length (see `reports.with_wider_times`); what else was
+    wrong with a report stays wrong. `table` gets the typed fields with partition, offset and
+    timestamp.
+
+    What comes from one batch of the quarantine goes to one partition of the table, written before
+    the batch is replaced. So a run that was cut off between is simply repeated: it writes that
+    partition again and doubles nothing. A second run finds nothing more to move.
+    """
+    schema = f"{schemas.QUARANTINE}, {sinks.BATCH} string"
+    swap = sinks.PartitionSwap(spark, quarantine, schema, [sinks.BATCH], journal)
+    swap.finish()
+    held = read_table(spark, quarantine, schema)
+    faulty = held.where(F.col("error") == schemas.BAD_TIMESTAMP)
+    readable = materialize(reports.typed_records(reports.with_wider_times(reports.check_reports(faulty)), ["partition", "offset", "timestamp", sinks.BATCH]))
+    count = readable.count()
+    if count:
+        named = readable.withColumn(sinks.BATCH, F.concat(F.lit("readmitted."), sinks.BATCH))
+        named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(sinks.BATCH).parquet(table)
+        touched = readable.select(sinks.BATCH).distinct()
+        left = held.join(touched, sinks.BATCH, "left_semi").join(readable, ["partition", "offset", sinks.BATCH], "left_anti")
+        swap.replace(left.select(*held.columns), touched)
+    return count
+
+
+def update_history(spark: SparkSession, table: str, rows: DataFrame, journal: str) -> None:
+    """Add reports to a position history partitioned by day; only the days that they lie in are rewritten.
+
+    `rows` come from `history.from_raw` or `history.from_index`. Stored and new rows compete for
+    each moment of a bike, so reports may be added in any order, late or twice.
+    """
+    swap = sinks.PartitionSwap(spark, table, history.HISTORY, ["day"], journal)
+    swap.finish()
+    rows = materialize(history.first_sources(rows))
+    days = rows.select("day").distinct()
+    stored = read_table(spark, table, history.HISTORY).join(days, "day", "left_semi")
+    swap.replace(history.first_sources(rows.unionByName(stored)), days)

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.sources import read_table
+
 BATCH = "batch"
 
 
@@ -122,6 +124,35 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, table: str, by: list
         none.write.mode("overwrite").parquet(f"{table}/{folder}")
 
 
+class PartitionSwap:
+    """Replaces partitions of a table so that a run cut off at any moment loses nothing.
+
+    The new rows are first written to `journal`, a folder for this purpose alone. Whoever works on
+    the table next calls `finish`, which completes a replacement that it finds there.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, schema: str, by: list[str], journal: str):
+        self._spark, self._table, self._schema, self._by = spark, table, schema, by
+        self._rows, self._parts = f"{journal}/rows", f"{journal}/parts"
+
+    def finish(self) -> None:
+        """Carry out the replacement that the journal holds, if there is one."""
+        touched = read_table(self._spark, self._parts, ", ".join(f"{c} {t}" for c, t in self._keys()))
+        if not touched.isEmpty():
+            replace_partitions(read_table(self._spark, self._rows, self._schema), touched, self._table, self._by)
+            touched.limit(0).write.mode("overwrite").parquet(self._parts)
+
+    def _keys(self) -> list[tuple[str, str]]:
+        return [(c, t) for c, t in self._spark.createDataFrame([], self._schema).dtypes if c in self._by]
+
+    def replace(self, rows: DataFrame, touched: DataFrame) -> None:
+        """Replace the partitions `touched` by `rows`, which may be read from the table itself."""
+        touched = touched.select(*(c for c, _ in self._keys())).distinct()
+        rows.write.mode("overwrite").parquet(self._rows)
+        touched.write.mode("overwrite").parquet(self._parts)
+        self.finish()
+
+
 def write_quarantine(rejected: DataFrame, table: str, batch_id: int) -> None:
     """Append a batch of rejected records (with their codes) to a quarantine table."""
     write_batch(rejected, table, batch_id)
