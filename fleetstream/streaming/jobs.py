@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetstream import schemas
 from fleetstream.functions import encode, text
 from fleetstream.operators import positions, reports, stage, tiles
+from fleetstream.operators.sequence import materialize
 from fleetstream.sources import read_table, read_topic, read_topic_stream
 from fleetstream.streaming import runner, sinks
 
@@ -382,7 +383,8 @@ def raw_backfill(
         docs = index_documents_from_raw(checked, prefix)
         covered = checked.select(encode.index_name(F.col("timestamp"), prefix).alias("index_name")).distinct()
         stored = read_table(spark, table, "index_name string").distinct()
-        sinks.replace_partitions(docs, covered.join(stored, "index_name", "left_semi"), table, ["index_name"])
+        touched = materialize(covered.join(stored, "index_name", "left_semi"))
+        sinks.replace_partitions(docs, touched, table, ["index_name"])
         rejected = reports.quarantine(checked, "document").withColumn(
             "index_name", encode.index_name(F.col("timestamp"), prefix)
         )
@@ -406,7 +408,7 @@ def rewrite_without_redeliveries(spark: SparkSession, table: str, staging: str)
     docs = spark.read.parquet(table)
     dups = duplicates.index_duplicates(docs)
     dropped = dups.select(F.explode("drop_ids").alias("doc_id"))
-    touched = docs.join(dropped, "doc_id", "left_semi").select("index_name").distinct()
+    touched = materialize(docs.join(dropped, "doc_id", "left_semi").select("index_name").distinct())
     if touched.isEmpty():
         return
     kept = duplicates.without_redeliveries(docs).join(touched, "index_name", "left_semi")

@@ -115,7 +115,7 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, table: str, by: list
     """Replace the partitions `touched` of a table by `rows`; a partition that gets none is left empty.
 
     `touched` has the columns `by`. Spark replaces only partitions that it writes rows to, so an
-    emptied one is written on its own, as a file without rows. `rows` must not be read from `table`.
+    emptied one is written on its own, as a file without rows. Neither may be read from `table`.
     """
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
     none = rows.sparkSession.createDataFrame([], rows.drop(*by).schema)

@@ -66,3 +66,21 @@ def test_a_replayed_batch_leaves_published_files_as_they_were(spark, sf0001, scr
     for commit in Path(scratch, "cp", "commits").iterdir():
         os.remove(commit)
     assert run() == first
+
+
+def test_days_left_without_documents_are_emptied(spark, scratch):
+    """A backfill whose topic now only has rejected records for a day, and copies that are a day's only documents."""
+    day = lambda df, n: df.withColumn("timestamp", F.expr(f"timestamp + interval {n} days"))
+    for run, bodies in enumerate(([REPORT], ["junk"])):
+        topic = as_topic(spark, [REPORT]).unionByName(day(as_topic(spark, bodies), 1)).withColumn("offset", F.unix_micros("timestamp"))
+        topic.write.parquet(f"{scratch}/raw{run}")
+        jobs.raw_backfill(spark, Topic(path=f"{scratch}/raw{run}"), f"{scratch}/index", f"{scratch}/quarantine")
+        stored = read_table(spark, f"{scratch}/index", schemas.INDEX_DOCUMENT)
+        assert sorted(r.index_name for r in stored.collect()) == ["fleet-data-2026.01.05", "fleet-data-2026.01.06"][: 2 - run]
+
+    first = stored.drop("partition", "offset", "tags").withColumns({"doc_id": F.lit("a"), "tags": F.lit(None).cast("array<string>")})
+    later = first.withColumns({"doc_id": F.lit("b"), "index_name": F.lit("fleet-data-2026.01.09"), "ingest_ts": F.expr("ingest_ts + interval 4 days")})
+    first.unionByName(later).write.partitionBy("index_name").parquet(f"{scratch}/copies")
+    for run in range(2):
+        jobs.rewrite_without_redeliveries(spark, f"{scratch}/copies", f"{scratch}/staging{run}")
+        assert [r.doc_id for r in spark.read.parquet(f"{scratch}/copies").collect()] == ["a"]
