@@ -132,13 +132,13 @@ def _process_path(
         if obs is not None:
             rejected_counts = obs.get
         if outputs.metrics:
-            sent_n = sent.get["sent"]
-            received = batch.count()  # of the cached batch: measured apart from what was sent and rejected
+            # Of the cached batch: measured apart from what was sent and rejected.
+            received, accepted = batch.agg(F.count("*"), F.count_if(F.col(f"{path}_error").isNull())).first()
             row = {
                 "path": path,
                 "received": received,
-                "accepted": sent_n,
-                "sent": sent_n,
+                "accepted": accepted,
+                "sent": sent.get["sent"],
                 **{c: rejected_counts[c] for c in schemas.ERROR_CODES},
             }
             spark = batch.sparkSession
