@@ -42,6 +42,22 @@ def bucketed(df: DataFrame, keys: list[str], order_cols: list[str], target_rows:
     return materialize(ranged.withColumn("_bucket", F.expr(f"monotonically_increasing_id() div {target_rows}")))
 
 
+def neighbours(df: DataFrame, keys: list[str], order_cols: list[str], carry_cols: list[str], target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Add struct columns `before2`, `before`, `after` and `after2`: the rows around each one within `keys`.
+
+    The structs hold `carry_cols`; null beyond a key's first and last row. Only the two rows at each
+    end of a bucket look into other buckets, so they alone are ordered by key.
+    """
+    rows = bucketed(df, keys, order_cols, target_rows)
+    row = F.struct(*carry_cols)
+    steps = {"before2": -2, "before": -1, "after": 1, "after2": 2}
+    around = lambda window: {name: F.lead(row, step).over(window.orderBy(*order_cols)) for name, step in steps.items()}
+    inside = rows.withColumns(around(Window.partitionBy(*keys, "_bucket")))
+    ends = F.col("before2").isNull() | F.col("after2").isNull()
+    across = {name: F.coalesce(name, found) for name, found in around(Window.partitionBy(*keys)).items()}
+    return inside.where(~ends).unionByName(inside.where(ends).withColumns(across)).drop("_bucket")
+
+
 def previous_in_order(
     df: DataFrame,
     keys: list[str],

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.functions import geo
+from fleetstream.functions import geo, times
 
 
 def with_tile(df: DataFrame, zoom: int, lon: str = "coordX", lat: str = "coordY") -> DataFrame:
@@ -94,6 +94,17 @@ def index_tile_counts(documents: DataFrame, zoom: int = 14, first_index: str | N
     )
 
 
+def index_rollup(documents: DataFrame, zoom: int = 14) -> DataFrame:
+    """Documents, distinct bikes and mean battery for each index, UTC hour of ingestion and tile.
+
+    Every document counts: those without a place on the map are counted together, with null x and y.
+    """
+    tiled = with_tile(documents.withColumns({"lon": F.col("location.lon"), "lat": F.col("location.lat")}), zoom, "lon", "lat")
+    return tiled.groupBy("index_name", times.utc_hour(F.col("ingest_ts")).alias("hour"), "zoom", "x", "y").agg(
+        F.count("*").alias("n"), F.countDistinct("bikeNum").alias("n_bikes"), F.avg("battery").alias("mean_battery")
+    )
+
+
 def low_battery_bikes(positions: DataFrame, threshold: int = 20, zoom: int = 14) -> DataFrame:
     """Current bikes whose reported battery is below `threshold`, with their tile."""
     low = positions.filter(F.col("battery") < threshold)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions import encode, geo, text
-from fleetstream.operators import clusters, demand, duplicates, index, positions, reports, sites, stage, stats, tiles, trips
+from fleetstream.operators import clusters, demand, duplicates, index, positions, reports, sites, stage, stats, tiles, tracks, trips
 from fleetstream.sources import read_topic, table_path
 from fleetstream.streaming.sinks import print_preview
 
@@ -371,6 +371,11 @@ def bike_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trips.bike_trips(typed(spark, folder))
 
 
+def clean_tracks(spark: SparkSession, folder: str, slack_meters: float = 1000, max_speed: float = 15) -> DataFrame:
+    """Each bike's reports without position errors, with the metres between them."""
+    return tracks.clean_tracks(report_dedup(spark, folder), slack_meters, max_speed)
+
+
 def dock_sites(spark: SparkSession, folder: str, zoom: int = 18, min_bikes: int = 2) -> DataFrame:
     """Docking stations, found from where bikes report being docked."""
     return sites.dock_sites(typed(spark, folder), zoom, min_bikes)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schemas
-from fleetstream.operators import history, positions, reports
+from fleetstream.operators import history, positions, reports, trips
 from fleetstream.session import work_dir
 from fleetstream.sources import read_table, read_topic, table_path
 from fleetstream.streaming import alerts, cleanup, jobs, runner, state
@@ -312,3 +312,20 @@ def position_history_job(spark: SparkSession, folder: str) -> DataFrame:
     for rows in (history.from_index(spark.read.parquet(table_path(folder, INDEX))), history.from_raw(typed)):
         cleanup.update_history(spark, table, rows, journal)
     return read_table(spark, table, history.HISTORY).drop("arrived")
+
+
+def open_trips_job(spark: SparkSession, folder: str, min_bikes: int = 5, max_zoom: int = 14, min_zoom: int = 10) -> DataFrame:
+    """Trips published as open data, in rows that enough bikes share; read back from the published files."""
+    published = os.path.join(work_dir(spark, "open-trips"), "trips")
+    typed = reports.typed_records(reports.check_reports(read_topic(spark, table_path(folder, RAW))))
+    trips.open_trips(trips.bike_trips(typed), min_bikes, max_zoom, min_zoom).write.partitionBy("day").parquet(published)
+    return read_table(spark, published, trips.OPEN_TRIPS)
+
+
+def index_rollup_job(spark: SparkSession, folder: str, keep: int = 7, zoom: int = 14) -> DataFrame:
+    """Store the index documents by day, then replace the old days by hourly counts per tile; return the counts."""
+    work = work_dir(spark, "index-rollup")
+    table, counts, journal = (os.path.join(work, name) for name in ("index", "counts", "journal"))
+    spark.read.parquet(table_path(folder, INDEX)).write.partitionBy("index_name").parquet(table)
+    cleanup.roll_up_index(spark, table, counts, journal, keep, zoom)
+    return read_table(spark, counts, schemas.INDEX_ROLLUP)

@@ -31,6 +31,7 @@ INDEX_DOCUMENT = (
     "location struct<lat: double, lon: double>, coordX double, coordY double, address string, "
     "datePosition string, lastUpdate string, tags array<string>, message string"
 )
+INDEX_ROLLUP = "index_name string, hour timestamp, zoom int, x int, y int, n bigint, n_bikes bigint, mean_battery double"
 TYPED_INDEX_DOCUMENT = (
     "partition int, offset long, bikeInStation int, bikeNum string, battery int, coordX double, coordY double, "
     "address string, datePosition timestamp_ntz, lastUpdate timestamp_ntz, index_name string"

@@ -1,16 +1,19 @@
-"""Changing stored tables in place: cleaning the index, emptying the quarantine, and merging the position history."""
+"""Changing stored tables in place: cleaning, repairing and rolling up the index, emptying the quarantine, and merging the position history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schemas
-from fleetstream.operators import history, reports
+from fleetstream.operators import history, reports, tiles
 from fleetstream.operators.duplicates import redelivered_documents
 from fleetstream.operators.sequence import materialize
 from fleetstream.sources import read_table
-from fleetstream.streaming import sinks
+from fleetstream.streaming import jobs, sinks
 
 PART = ["index_name", sinks.BATCH]
 
@@ -39,6 +42,69 @@ def clean_index(spark: SparkSession, table: str, journal: str) -> int:
     return count
 
 
+def repair_index(spark: SparkSession, raw: DataFrame, table: str, journal: str, prefix: str = schemas.DEFAULT_INDEX_PREFIX) -> DataFrame:
+    """Add the raw reports that never reached an index table to their days; returns the documents added.
+
+    `raw` holds records of the raw topic. A report has arrived if a document of any day equals what
+    it is reshaped into, in every field. Where a repeated report is missing, all its records are added.
+    A second run finds nothing to add.
+
+    The table is one that streaming jobs write, with a folder for each batch. What is added gets a
+    batch of its own in each day, so nothing stored is touched, and the jobs can run on. Those
+    rows are written to `journal` first; if a run is cut off, the next one finishes it.
+    """
+    schema = f"{schemas.INDEX_DOCUMENT}, {sinks.BATCH} string"
+    swap = sinks.PartitionSwap(spark, table, schema, PART, journal)
+    swap.finish()
+    # Stored once each, so that a report sent again and again meets one row.
+    arrived = read_table(spark, table, schema).select(*schemas.STAGE_FIELDS).distinct().select(F.struct("*").alias("stored"))
+    documents = jobs.index_documents_from_raw(reports.check_reports(raw), prefix)
+    same = reduce(Column.__and__, (F.col(f"stored.{c}").eqNullSafe(F.col(c)) for c in schemas.STAGE_FIELDS))
+    missing = materialize(documents.join(arrived, same, "left_anti"))
+    if not missing.isEmpty():
+        rows = missing.withColumns({"tags": F.lit(None), "message": F.lit(None), sinks.BATCH: F.lit(f"repaired.{uuid.uuid4().hex}")})
+        typed = spark.createDataFrame([], schema).unionByName(rows)
+        swap.replace(typed, typed.select(*PART))
+    return missing
+
+
+def roll_up_index(spark: SparkSession, table: str, counts: str, journal: str, keep: int = 7, zoom: int = 14) -> list[str]:
+    """Replace all but the `keep` newest indices of a table by hourly counts per map tile; returns their names.
+
+    `counts` is a table of `tiles.index_rollup` rows. They are written to `journal` first, with the
+    names of the indices; then to that table, and only then are the documents removed. The next run
+    finishes one that was cut off, so no document is lost or counted twice.
+
+    No job may write to the old indices meanwhile. What arrives for one after it was rolled up
+    stays a document, since it can't be added to a count of distinct bikes.
+    """
+    _finish_roll_up(spark, table, counts, journal)
+    documents = read_table(spark, table, schemas.INDEX_DOCUMENT)
+    # One name a day, so few.
+    names = lambda rows: [r.index_name for r in rows.select("index_name").distinct().orderBy(F.desc("index_name")).collect()]
+    done = set(names(read_table(spark, counts, schemas.INDEX_ROLLUP)))
+    old = [name for name in names(documents)[keep:] if name not in done]
+    if old:
+        tiles.index_rollup(documents.where(F.col("index_name").isin(old)), zoom).write.mode("overwrite").parquet(f"{journal}/counts")
+        spark.createDataFrame([(name,) for name in old], "index_name string").coalesce(1).write.mode("overwrite").parquet(f"{journal}/indices")
+        _finish_roll_up(spark, table, counts, journal)
+    return old
+
+
+def _finish_roll_up(spark: SparkSession, table: str, counts: str, journal: str) -> None:
+    """Store the counts that the journal holds and remove the documents counted, if there are any."""
+    counted = read_table(spark, f"{journal}/indices", "index_name string").collect()
+    if not counted:
+        return
+    rows = read_table(spark, f"{journal}/counts", schemas.INDEX_ROLLUP)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(counts)
+    # Without rows, a partitioned write leaves no files, whatever folders the index had inside.
+    nothing = spark.createDataFrame([], f"bikeNum string, {sinks.BATCH} string")
+    for index in counted:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(sinks.BATCH).parquet(f"{table}/index_name={index.index_name}")
+    spark.createDataFrame([], "index_name string").write.mode("overwrite").parquet(f"{journal}/indices")
+
+
 def readmit_quarantined(spark: SparkSession, quarantine: str, table: str, journal: str) -> int:
     """Move reports whose only fault is how a time is spelled from a quarantine to a typed table; returns their number.
 
