@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetstream import schemas
 from fleetstream.operators import history, positions, reports, trips
 from fleetstream.session import work_dir
-from fleetstream.sources import read_table, read_topic, table_path
+from fleetstream.sources import bulk_files, read_table, read_topic, table_path
 from fleetstream.streaming import alerts, cleanup, jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 
@@ -329,3 +329,20 @@ def index_rollup_job(spark: SparkSession, folder: str, keep: int = 7, zoom: int
     spark.read.parquet(table_path(folder, INDEX)).write.partitionBy("index_name").parquet(table)
     cleanup.roll_up_index(spark, table, counts, journal, keep, zoom)
     return read_table(spark, counts, schemas.INDEX_ROLLUP)
+
+
+def topic_repartition_job(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+    """The raw topic moved to one with several partitions, each bike's reports in one of them; return what was published."""
+    work = work_dir(spark, "repartition")
+    published = os.path.join(work, "topic")
+    _run(jobs.repartition_job(spark, _raw(folder), Topic(path=published), os.path.join(work, "cp"), partitions=partitions, trigger=None))
+    return read_table(spark, published, schemas.REPARTITIONED)
+
+
+def search_export_job(spark: SparkSession, folder: str, max_mb: float = 10) -> DataFrame:
+    """The daily indices exported as bulk-load files for a search server, with a template of field types; read back from the files."""
+    work = work_dir(spark, "search-export")
+    files = os.path.join(work, "documents")
+    bulk_files.write_index_template(spark, os.path.join(work, "template"))
+    bulk_files.write_bulk_files(spark.read.parquet(table_path(folder, INDEX)), files, max_mb)
+    return bulk_files.read_bulk_files(spark, files)

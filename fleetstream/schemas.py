@@ -25,12 +25,18 @@ STAGE_DOCUMENT_DDL = (
     "address string, datePosition string, lastUpdate string"
 )
 PUBLISHED = "source_partition int, source_offset long, key binary, value binary"
+REPARTITIONED = "source_partition int, source_offset long, key binary, value binary, timestamp timestamp, partition int, offset long"
 QUARANTINE = "partition int, offset long, timestamp timestamp, error string, value binary"
 INDEX_DOCUMENT = (
     "partition int, offset long, index_name string, ingest_ts timestamp, bikeNum string, battery long, "
     "location struct<lat: double, lon: double>, coordX double, coordY double, address string, "
     "datePosition string, lastUpdate string, tags array<string>, message string"
 )
+# Documents as a search server holds them, with ids of its own.
+SERVER_DOCUMENT = (
+    "doc_id string, index_name string, ingest_ts timestamp, bikeNum string, battery long, location struct<lat: double, lon: double>, "
+    "coordX double, coordY double, address string, datePosition string, lastUpdate string, tags array<string>, message string"
+)
 INDEX_ROLLUP = "index_name string, hour timestamp, zoom int, x int, y int, n bigint, n_bikes bigint, mean_battery double"
 TYPED_INDEX_DOCUMENT = (
     "partition int, offset long, bikeInStation int, bikeNum string, battery int, coordX double, coordY double, "

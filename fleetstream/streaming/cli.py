@@ -54,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--quarantine")
         s.add_argument("--metrics")
         s.add_argument("--partitions", type=int, default=1)
+    s = job("repartition", "a raw topic to one with more partitions, keyed by device name")
+    s.add_argument("--partitions", type=int, default=8)
     s = job("direct-index", "raw reports to one index named for the run date", "--table")
     s.add_argument("--on-error", choices=["fail", "quarantine"], default="fail")
     s.add_argument("--quarantine")
@@ -95,6 +97,9 @@ def main(argv: list[str] | None = None) -> None:
         run = jobs.normalize_job if args.job == "normalize" else jobs.typed_job
         query = run(spark, source, parse_topic(args.destination, kafka_options=args.kafka_option), args.checkpoint, on_error=args.on_error,
                     outputs=outputs, trigger=trigger, partitions=args.partitions)
+    elif args.job == "repartition":
+        destination = parse_topic(args.destination, kafka_options=args.kafka_option)
+        query = jobs.repartition_job(spark, source, destination, args.checkpoint, partitions=args.partitions, trigger=trigger)
     elif args.job == "direct-index":
         query = jobs.direct_index_job(spark, source, args.table, args.checkpoint, run_date=args.run_date, prefix=args.prefix,
                                       on_error=args.on_error, outputs=Outputs(quarantine=args.quarantine), trigger=trigger)

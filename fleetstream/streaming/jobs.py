@@ -245,6 +245,39 @@ def typed_job(
     return runner.start(stream, process, checkpoint, trigger=trigger)
 
 
+def repartition_job(
+    spark: SparkSession,
+    source: Topic,
+    destination: Topic,
+    checkpoint: str,
+    *,
+    partitions: int = 8,
+    trigger: str | None = runner.ONE_SECOND,
+):
+    """Copy a raw topic, every record once, to one with more partitions, keyed by device name.
+
+    All reports of a bike share a partition and keep their order. Records without a readable name,
+    malformed and empty ones included, have no key and are spread over all partitions. Bodies and
+    broker times are unchanged.
+    """
+    checked = reports.check_reports(source.stream(spark))
+    keyed = checked.select(
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        "timestamp",
+        F.when(~F.col("malformed"), text.encode_utf8(F.col("bikeNum"))).alias("key"),
+        "value",
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sinks.publish_records(
+            batch, batch_id, destination.path, brokers=destination.brokers, topic=destination.topic,
+            partitions=partitions, first_partition=destination.first_partition, options=destination.options,
+        )
+
+    return runner.start(keyed, process, checkpoint, trigger=trigger)
+
+
 def direct_index_job(
     spark: SparkSession,
     source: Topic,

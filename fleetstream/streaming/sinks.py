@@ -24,7 +24,12 @@ BATCH = "batch"
 
 def batch_name(batch_id: int) -> str:
     """A batch's name, which no batch of another checkpoint has."""
-    return f"{getattr(batch_id, 'run', '')[:13]}.{int(batch_id):012d}"
+    return f"{run_name(getattr(batch_id, 'run', ''))}{int(batch_id):012d}"
+
+
+def run_name(query_id: str) -> str:
+    """What the names of all batches of a query begin with."""
+    return f"{query_id[:13]}."
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (), leading: tuple[str, ...] = ()) -> None:
