@@ -252,16 +252,11 @@ def tile_counts_stream(spark: SparkSession, folder: str, zoom: int = 14) -> Data
 
 
 def windowed_tile_counts(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
-    """Windowed counts over the whole table: update mode with no watermark, so every record counts."""
+    """Reports per tile and hour of broker time, counted by the stream; the last count emitted for each."""
     work = work_dir(spark, "windowed-tiles")
     table = os.path.join(work, "emitted")
-    _run(
-        state.windowed_tile_counts(
-            spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, output_mode="update", delay=None, trigger=None
-        )
-    )
-    schema = "window_start timestamp, window_end timestamp, zoom int, x int, y int, n long, batch string"
-    last = _last_emitted(read_table(spark, table, schema), ["window_start", "zoom", "x", "y"])
+    _run(state.windowed_tile_counts(spark, _raw(folder), table, os.path.join(work, "cp"), zoom=zoom, trigger=None))
+    last = _last_emitted(read_table(spark, table, f"{state.WINDOW_COUNT}, batch string"), ["window_start", "zoom", "x", "y"])
     return last.select("window_start", "window_end", "zoom", "x", "y", "n")
 
 

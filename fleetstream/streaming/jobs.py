@@ -405,19 +405,21 @@ def raw_backfill(
     partition overwrite); other days are left as they are, so a rerun gives
     the same table. The quarantine is replaced the same way.
 
-    A table that a streaming job writes keeps its batches apart inside each
-    day, so it is refused: a replaced day would make it unreadable.
+    A table that streaming jobs write keeps a folder for each batch inside each
+    day. There, the day's documents get one folder and all others of the day are
+    emptied one by one, so merge its files first (`compaction.compact_index`)
+    and let no job write to it meanwhile.
     """
-    if sinks.BATCH in read_columns(spark, table):
-        raise ValueError(f"{table} is written by a streaming job; backfill into a table of its own")
+    by = ["index_name", sinks.BATCH] if sinks.BATCH in read_columns(spark, table) else ["index_name"]
     checked = reports.check_reports(read_topic(spark, source.path, brokers=source.brokers, topic=source.topic, options=source.options))
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         docs = index_documents_from_raw(checked, prefix)
         covered = checked.select(encode.index_name(F.col("timestamp"), prefix).alias("index_name")).distinct()
-        stored = read_table(spark, table, "index_name string").distinct()
-        touched = materialize(covered.join(stored, "index_name", "left_semi"))
-        sinks.replace_partitions(docs, touched, table, ["index_name"])
+        stored = read_table(spark, table, ", ".join(f"{c} string" for c in by)).distinct()
+        touched = materialize(stored.join(covered, "index_name", "left_semi"))
+        placed = docs.withColumn(sinks.BATCH, F.lit("backfill")) if sinks.BATCH in by else docs
+        sinks.replace_partitions(placed, touched, table, by)
         rejected = reports.quarantine(checked, "document").withColumn(
             "index_name", encode.index_name(F.col("timestamp"), prefix)
         )

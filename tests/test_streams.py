@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions.encode import decode_typed_json
 from fleetstream.operators import duplicates, positions, tiles
 from fleetstream.plans import batch
-from fleetstream.sources import read_topic, table_path
+from fleetstream.sources import read_table, read_topic, table_path
 from fleetstream.streaming import jobs, runner, state
 from fleetstream.streaming.jobs import Outputs, Topic
 from tests.helpers import rows_as_set
@@ -149,8 +150,7 @@ def test_tile_counts_stream_equals_history(spark, sf001, pieces_dir, scratch):
 
 
 def test_windowed_counts_cover_every_record(spark, sf001, pieces_dir, scratch):
-    done(state.windowed_tile_counts(spark, pieces_topic(pieces_dir), f"{scratch}/out", f"{scratch}/cp",
-                                    output_mode="update", delay=None, trigger=None))
+    done(state.windowed_tile_counts(spark, pieces_topic(pieces_dir), f"{scratch}/out", f"{scratch}/cp", trigger=None))
     emitted = spark.read.parquet(f"{scratch}/out")
     out = emitted.groupBy("window_start", "zoom", "x", "y").agg(F.max(F.struct("batch", "n")).alias("b")).select(
         "window_start", F.col("b.n").alias("n")
@@ -160,10 +160,31 @@ def test_windowed_counts_cover_every_record(spark, sf001, pieces_dir, scratch):
     assert out.filter(F.minute("window_start") != 0).count() == 0
 
 
-def test_windowed_counts_append_emits_complete_windows_once(spark, sf001, pieces_dir, scratch):
-    done(state.windowed_tile_counts(spark, pieces_topic(pieces_dir), f"{scratch}/out", f"{scratch}/cp", trigger=None))
-    out = spark.read.parquet(f"{scratch}/out")
-    assert out.count() == out.select("window_start", "x", "y").distinct().count()
+@pytest.mark.parametrize("delay", [0, 600, 86_400])
+def test_complete_windows_are_emitted_once(spark, sf001, scratch, delay):
+    """Against plain Python, with records that come batches too late."""
+    typed = tiles.with_tile(batch.checked(spark, sf001), 14)
+    raw, order = read_topic(spark, table_path(sf001, "raw_reports")).coalesce(1), F.when(F.col("offset") % 9 == 0, 3).otherwise(F.floor(F.col("offset") / 4000))
+    batches = sorted(r[0] for r in raw.select(order).distinct().collect())
+    rows = typed.select(order.alias("batch"), F.unix_seconds("timestamp").alias("s"), F.unix_micros("timestamp").alias("us"), "x", "y", "typed_error").collect()
+    known, want, want_late, newest = Counter(), Counter(), Counter(), None
+    for number in batches:
+        raw.where(order == number).write.parquet(f"{scratch}/raw/{number}")
+        done(state.complete_tile_counts(spark, Topic(path=f"{scratch}/raw/*"), f"{scratch}/out", f"{scratch}/late", f"{scratch}/state", f"{scratch}/cp", delay_seconds=delay, trigger=None))
+        own, limit = [r for r in rows if r.batch == number], newest and newest - delay * 10**6
+        for r in own:
+            if r.typed_error is None and r.x is not None:
+                start = r.s // 3600 * 3600
+                late = limit is not None and (start + 3600) * 10**6 <= limit
+                (want_late if late else known)[(start,) if late else (start, r.x, r.y)] += 1
+        newest = max([r.us for r in own] + [newest or 0])
+        for key in [k for k in known if (k[0] + 3600) * 10**6 <= newest - delay * 10**6]:
+            assert key not in want
+            want[key] = known.pop(key)
+    got = read_table(spark, f"{scratch}/out", state.WINDOW_COUNT).select(F.unix_seconds("window_start"), "x", "y", "n").collect()
+    late = read_table(spark, f"{scratch}/late", "window_start timestamp, n long").groupBy(F.unix_seconds("window_start")).agg(F.sum("n")).collect()
+    assert {tuple(r)[:3]: r.n for r in got} == want and len(got) == len(want)
+    assert {(r[0],): r[1] for r in late} == want_late and want and known and (want_late or delay)
 
 
 def test_stream_dedup_matches_brute_force(spark, sf001, pieces_dir, scratch):

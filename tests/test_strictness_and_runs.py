@@ -1,13 +1,13 @@
 import datetime as dt
 import json
 
-import pytest
+from pyspark.sql import functions as F
 
 from fleetstream import schemas
 from fleetstream.functions.prune import prune_text
 from fleetstream.operators import reports, sequence
 from fleetstream.plans import streams
-from fleetstream.sources import read_table
+from fleetstream.sources import read_table, table_path
 from fleetstream.streaming import cli, jobs, sinks, state
 from fleetstream.streaming.runner import run_until_done
 from fleetstream.streaming.state import Topic
@@ -65,8 +65,22 @@ def test_published_reports_can_be_indexed(spark, scratch):
     assert {r.partition for r in chained.collect()} == {3} and chained.select("offset").distinct().count() == 2
     flow = spark.read.parquet(f"{scratch}/m").first()
     assert (flow.received, flow.sent, flow.malformed) == (3, 2, 1)
-    with pytest.raises(ValueError, match="streaming job"):
-        jobs.raw_backfill(spark, raw, f"{scratch}/direct", f"{scratch}/q3")
+
+
+def test_backfill_replaces_days_that_a_stream_wrote(spark, data_dir, scratch):
+    """Its rows, wrong ones included, give way to those of the topic; other days stay as they are."""
+    raw = Topic(path=table_path(f"{data_dir}/odd", "raw_reports"))
+    run_until_done(jobs.raw_to_daily_index(spark, raw, f"{scratch}/index", f"{scratch}/q1", f"{scratch}/cp", trigger=None))
+    stored = lambda: read_table(spark, f"{scratch}/index", schemas.INDEX_DOCUMENT)
+    want = rows_as_set(stored())
+    day = stored().agg(F.min("index_name")).first()[0]
+    for name in (day, "fleet-data-2001.01.01"):
+        wrong = stored().limit(3).withColumns({"index_name": F.lit(name), "batch": F.lit("wrong.0")})
+        wrong.withColumn("battery", F.col("battery").cast("int")).write.mode("append").partitionBy("index_name", "batch").parquet(f"{scratch}/index")
+    for _ in range(2):
+        jobs.raw_backfill(spark, raw, f"{scratch}/index", f"{scratch}/q2")
+        assert rows_as_set(stored().where("index_name != 'fleet-data-2001.01.01'")) == want
+        assert stored().count() == len(want) + 3
 
 
 def test_positions_continue_under_a_new_checkpoint(spark, scratch):
