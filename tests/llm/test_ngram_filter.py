@@ -47,7 +47,7 @@ def test_filter_gives_counts_back(spark):
 def test_every_count_is_kept_in_groups(spark, monkeypatch):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(20_000)]
-    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=300))) for i in range(200)] + [(200, None), (201, "")], "doc_id long, text string").repartition(3).localCheckpoint()
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=300))) for i in range(200)] + [(200, None), (201, "")], "doc_id long, text string").repartition(3).checkpoint()
     scores = lambda: {r.doc_id: r for r in score_texts(docs, F.lit(True)).collect()}
     whole = scores()
     monkeypatch.setattr(ngram_filter, "GROUP_BYTES", 50_000)
