@@ -84,3 +84,13 @@ def test_days_left_without_documents_are_emptied(spark, scratch):
     for run in range(2):
         jobs.rewrite_without_redeliveries(spark, f"{scratch}/copies", f"{scratch}/staging{run}")
         assert [r.doc_id for r in spark.read.parquet(f"{scratch}/copies").collect()] == ["a"]
+
+
+def test_batches_fill_the_cores(spark, tmp_path):
+    """A table of many files takes a batch for as many files as there are cores, not one for each."""
+    cores = spark.sparkContext.defaultParallelism
+    as_topic(spark, [REPORT] * 2 * cores).repartitionByRange(2 * cores, "offset").write.parquet(f"{tmp_path}/raw_reports.parquet")
+    assert len(list(tmp_path.glob("raw_reports.parquet/*.parquet"))) > cores
+    got = streams.micro_batch_map(spark, str(tmp_path))
+    assert sorted(r.offset for r in got.collect()) == list(range(2 * cores))
+    assert len({Path(file).parent for file in got.inputFiles()}) == 2
