@@ -94,3 +94,15 @@ def test_batches_fill_the_cores(spark, tmp_path):
     got = streams.micro_batch_map(spark, str(tmp_path))
     assert sorted(r.offset for r in got.collect()) == list(range(2 * cores))
     assert len({Path(file).parent for file in got.inputFiles()}) == 2
+
+
+def test_backfill_keeps_bodies_of_rejected_records_only(spark, scratch, monkeypatch):
+    as_topic(spark, [REPORT, "junk"]).write.parquet(f"{scratch}/raw")
+    kind, kept = type(spark.range(1)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda self, *level: kept.append(persist(self, *level)) or kept[-1])
+    jobs.raw_backfill(spark, Topic(path=f"{scratch}/raw"), f"{scratch}/index", f"{scratch}/quarantine")
+    cached = next(df for df in kept if "document_error" in df.columns)
+    assert "text" not in cached.columns
+    assert {r.offset: r.value and bytes(r.value) for r in cached.collect()} == {0: None, 1: b"junk"}
+    assert [bytes(r.value) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [b"junk"]
