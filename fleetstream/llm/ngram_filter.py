@@ -24,12 +24,14 @@ from fleetstream.llm.text_batches import Words, mix, slices
 SEGMENT_TOKENS = 1 << 20
 #: Probes an entry, and bits an entry: about one in 40 absent entries is taken for present.
 PROBES, ENTRY_BITS = 3, 8
-#: Segments are broadcast in groups of about this many bytes. A filter that has more takes several
+#: Segments are searched in groups of about this many bytes. A filter that has more takes several
 #: passes over the texts, one group a pass.
 GROUP_BYTES = 128 << 20
+#: A group is broadcast in parts of about this many bytes, so that the driver holds one part at a time.
+PART_BYTES = 16 << 20
 #: Weight of the word pair in the mixture, where the first word is known.
 PAIR_WEIGHT = 0.2
-#: Words with their exact counts that are broadcast; all others are joined.
+#: About how many words are broadcast with their exact counts; all others are joined.
 COMMON_WORDS = 100_000
 END = "\n"
 END_HASH = np.uint64(0xD1B54A32D192ED03)
@@ -132,7 +134,7 @@ def _counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, 2.0 ** (levels.astype(np.float64) - 1) / np.log(2), levels)
 
 
-class SegmentGroup:
+class Segments:
     """Neighbouring segments of the filter, their bits one after another."""
 
     def __init__(self, segment_bits: int, first: int, parts: list[bytes]):
@@ -143,7 +145,7 @@ class SegmentGroup:
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Levels of n-grams: each is probed until one is absent; 0 if the first is, or if the
-        n-gram belongs to another group."""
+        n-gram belongs to other segments."""
         out = np.zeros(len(hashes), np.uint8)
         segment = (hashes >> self.shift).astype(np.int64) - self.first
         own = np.flatnonzero((segment >= 0) & (segment < len(self.sizes)))
@@ -159,29 +161,42 @@ class SegmentGroup:
         return out
 
 
+def _firsts(sizes: list[int], most: int) -> list[int]:
+    """Where runs of neighbouring segments begin that have about `most` bytes each."""
+    firsts, held = [0], 0
+    for segment, size in enumerate(sizes):
+        if held and held + size > most:
+            firsts.append(segment)
+            held = 0
+        held += size
+    return firsts
+
+
 class CountFilter:
-    """The whole filter: a written table of segments, loaded a group at a time."""
+    """The whole filter: a written table of segments, loaded a part at a time."""
 
     def __init__(self, segment_bits: int, segments: DataFrame):
         self.segment_bits, self.segments = segment_bits, segments
         sizes = {r["segment"]: r["size"] for r in segments.select("segment", F.length("bits").alias("size")).collect()}
-        self.firsts, held = [0], 0
-        for segment in range(1 << segment_bits):
-            size = sizes.get(segment, 8)
-            if held and held + size > GROUP_BYTES:
-                self.firsts.append(segment)
-                held = 0
-            held += size
-
-    def group(self, n: int) -> SegmentGroup:
-        first, stop = [*self.firsts, 1 << self.segment_bits][n : n + 2]
-        rows = self.segments.where(F.col("segment").between(first, stop - 1)).collect()
-        parts = {r["segment"]: bytes(r["bits"]) for r in rows}
-        return SegmentGroup(self.segment_bits, first, [parts.get(s, bytes(8)) for s in range(first, stop)])
+        self.sizes = [sizes.get(segment, 8) for segment in range(1 << segment_bits)]
+        self.firsts = _firsts(self.sizes, GROUP_BYTES)
+
+    def parts(self, n: int) -> Iterator[Segments]:
+        """The nth group, part by part."""
+        first, stop = [*self.firsts, len(self.sizes)][n : n + 2]
+        cuts = [*(first + at for at in _firsts(self.sizes[first:stop], PART_BYTES)), stop]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            table = self.segments.where(F.col("segment").between(start, end - 1)).toArrow()
+            bits = dict(zip(table["segment"].to_pylist(), table["bits"].to_pylist(), strict=True))
+            yield Segments(self.segment_bits, start, [bits.get(segment, bytes(8)) for segment in range(start, end)])
+
+    def shared(self, n: int) -> list[Broadcast]:
+        """The nth group, broadcast."""
+        return [self.segments.sparkSession.sparkContext.broadcast(part) for part in self.parts(n)]
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Estimated counts of a few n-grams, looked up by the caller."""
-        return _counts(sum(self.group(n).levels(hashes) for n in range(len(self.firsts))))
+        return _counts(sum(part.levels(hashes) for n in range(len(self.firsts)) for part in self.parts(n)))
 
 
 def build_filter(texts: DataFrame, tokens: int) -> CountFilter:
@@ -192,25 +207,26 @@ def build_filter(texts: DataFrame, tokens: int) -> CountFilter:
     return CountFilter(segment_bits, written(built, "filter-segments"))
 
 
-def _token_levels(words: Words, group: SegmentGroup, before: pa.Array) -> np.ndarray:
+def _token_levels(words: Words, group: list[Broadcast], before: pa.Array) -> np.ndarray:
     """Levels of every token, and of its pair with the next one, in this group and those `before`.
 
     `before` has each text's levels from earlier passes as bytes, or nulls in the first pass. The
     pair that follows a text's end has no meaning.
     """
+    found = lambda grams: sum(part.value.levels(grams) for part in group)
     hashes, _ = word_hashes(words)
-    single = group.levels(np.append(words.hashes(), END_HASH))
+    single = found(np.append(words.hashes(), END_HASH))
     codes = np.full(len(hashes), len(single) - 1)
     codes[np.arange(len(words.codes)) + words.text_of_word()] = words.codes
     levels = np.zeros((len(hashes), 2), np.uint8)
     levels[:, 0] = single[codes]
-    levels[:-1, 1] = group.levels(pair_hashes(hashes))
+    levels[:-1, 1] = found(pair_hashes(hashes))
     if before.null_count == 0:
         levels += np.frombuffer(b"".join(before.to_pylist()), np.uint8).reshape(-1, 2)
     return levels
 
 
-def _found_levels(shared: Broadcast) -> Callable[..., Column]:
+def _found_levels(group: list[Broadcast]) -> Callable[..., Column]:
     """A function of texts and their levels so far that adds those in the broadcast group."""
 
     @F.arrow_udf("binary")
@@ -219,7 +235,7 @@ def _found_levels(shared: Broadcast) -> Callable[..., Column]:
             out, at = [], 0
             for part in slices(texts):
                 words = Words(part)
-                levels = _token_levels(words, shared.value, before.slice(at, len(part)))
+                levels = _token_levels(words, group, before.slice(at, len(part)))
                 bounds = words.offsets + np.arange(len(words.offsets))
                 out += [levels[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 at += len(part)
@@ -228,6 +244,24 @@ def _found_levels(shared: Broadcast) -> Callable[..., Column]:
     return found
 
 
+def _common_words(words: DataFrame) -> dict[str, int]:
+    """The most frequent words of a table of counts, about COMMON_WORDS of them.
+
+    Words are told apart by classes of frequency, a few hundred at most, so that only the chosen ones
+    reach the driver. Of the last class that is needed, a share chosen by hash is taken.
+    """
+    size = F.floor(16 * F.log2("n"))
+    short = words.where((F.length("word") <= 64) & (F.col("word") != END))
+    left, last, share = COMMON_WORDS, -1, 0
+    for r in sorted(short.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        if r["words"] > left:
+            last, share = r["size"], (left << 20) // r["words"]
+            break
+        left -= r["words"]
+    chosen = short.where((size > last) | ((size == last) & (F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share))).toArrow()
+    return dict(zip(chosen["word"].to_pylist(), chosen["n"].to_pylist(), strict=True))
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every row of `docs` with a model of the rows for which `training` holds.
 
@@ -244,30 +278,30 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     texts = docs.where(training).select("text")
     words = written(texts.mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
     tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    common = words.where((F.length("word") <= 64) & (F.col("word") != END)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
     ends = words.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
     whole = tokens + 0.5 * (distinct + 1)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", training.alias("training"), "text", F.lit(None).cast("binary").alias("levels"))
     model = build_filter(texts, tokens)
     copy = LatestCopy("text-levels")
     for n in range(len(model.firsts) - 1):
-        shared = spark.sparkContext.broadcast(model.group(n))
-        rows = copy.replaced(rows.withColumn("levels", _found_levels(shared)("text", "levels")))
-        shared.destroy()
-    shared = spark.sparkContext.broadcast((model.group(len(model.firsts) - 1), {r["word"]: r["n"] for r in common}))
+        group = model.shared(n)
+        rows = copy.replaced(rows.withColumn("levels", _found_levels(group)("text", "levels")))
+        for part in group:
+            part.destroy()
+    group = model.shared(len(model.firsts) - 1)
+    common = spark.sparkContext.broadcast(_common_words(words))
 
     @F.arrow_udf("struct<n_tokens: bigint, known: bigint, base: double, score: double, rare: array<string>>")
     def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last, exact = shared.value
         for texts, before in batches:
             parts, at = [], 0
             for part in slices(texts):
-                parts.append(_scored_slice(part, before.slice(at, len(part)), last, exact, ends, whole))
+                parts.append(_scored_slice(part, before.slice(at, len(part)), group, common.value, ends, whole))
                 at += len(part)
             if parts:
                 yield pa.concat_arrays(parts)
             else:
-                yield pa.array([], _scored_slice(pa.array([""], pa.large_string()), pa.nulls(1, pa.binary()), last, exact, ends, whole).type)
+                yield pa.array([], _scored_slice(pa.array([""], pa.large_string()), pa.nulls(1, pa.binary()), group, common.value, ends, whole).type)
 
     rows = written(rows.select("row", "doc_id", "training", scored("text", "levels").alias("s")).select("row", "doc_id", "training", "s.*"), "scored-texts")
     chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(whole))
@@ -288,7 +322,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
-def _scored_slice(part: pa.Array, before: pa.Array, group: SegmentGroup, exact: dict[str, int], ends: int, whole: float) -> pa.Array:
+def _scored_slice(part: pa.Array, before: pa.Array, group: list[Broadcast], exact: dict[str, int], ends: int, whole: float) -> pa.Array:
     words = Words(part)
     n = np.fromiter((exact.get(w, -1) for w in words.distinct), np.int64, len(words.distinct))
     of_word = n[words.codes]

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import re
 import zlib
@@ -58,6 +59,29 @@ def test_every_count_is_kept_in_groups(spark, monkeypatch):
     assert scores() == whole
 
 
+def test_driver_holds_small_parts(spark, monkeypatch):
+    """Nothing that passes through the driver grows with the filter, and the parts give the scores of the whole."""
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=300))) for i in range(200)], "doc_id long, text string").repartition(3).checkpoint()
+    scores = lambda: {r.doc_id: (r.n_known, r.score, round(r.base_score, 6)) for r in score_texts(docs, F.lit(True)).collect()}
+    whole, sent = scores(), []
+    broadcast = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or broadcast(self, value))
+    monkeypatch.setattr(ngram_filter, "PART_BYTES", 20_000, raising=False)
+    monkeypatch.setattr(ngram_filter, "COMMON_WORDS", 1_000)
+    assert scores() == whole
+    assert len(sent) > 4 and max(sent) < 25_000
+
+
+def test_common_words_are_the_most_frequent(spark, monkeypatch):
+    monkeypatch.setattr(ngram_filter, "COMMON_WORDS", 600)
+    counts = spark.createDataFrame([(f"w{i}", 1000 if i < 100 else 7) for i in range(10_000)] + [("\n", 9000), ("x" * 65, 9000)], "word string, n long")
+    common = ngram_filter._common_words(counts)
+    assert all(common[f"w{i}"] == 1000 for i in range(100)) and set(common.values()) == {1000, 7}
+    assert 500 < len(common) < 700
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, ~held_out("doc_id")).collect() == []
