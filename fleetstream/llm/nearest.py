@@ -1,9 +1,8 @@
 """Nearest vectors by inner product, with collision-counting hashing.
 
-Every vector is projected on random lines, and each projection is kept as a sorted array. A query
-opens a window around its own projection on every line and widens all windows step by step, which
-acts like hashing anew with wider buckets. Vectors that lie in the windows of enough lines are
-compared exactly.
+Every vector is projected on random lines. A query opens a window around its own projection on every
+line and widens all windows step by step, which acts like hashing anew with wider buckets. Vectors
+that lie in the windows of enough lines are compared, and the best of them once more exactly.
 """
 
 from __future__ import annotations
@@ -21,39 +20,69 @@ WIDENING, PER_NEIGHBOUR, SHARE = 1.15, 20, 0.5
 #: A block's vectors are searched in parts, each with lengths down to this share of its longest, as
 #: only vectors of similar length tell angles apart. The last of so many parts holds all shorter ones.
 PART_LENGTHS, PARTS = 0.6, 8
+#: The last place on a line.
+GRID = 65_535
 #: Vectors and queries that one task holds at a time.
 BLOCK_VECTORS, BLOCK_QUERIES = 25_000, 2_000
 
 
 class ProjectedVectors:
-    """The sorted projections of one block of vectors."""
+    """The projections of one block of vectors."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         norms = (vectors**2).sum(axis=1)
         self.longest = np.sqrt(norms.max())
+        self.rounded = (vectors / self.longest).astype(np.float32)
         # A further coordinate gives all vectors the same length: nearest is then largest product.
         level = np.column_stack([vectors, np.sqrt(np.maximum(norms.max() - norms, 0))])
         self.lines = np.random.default_rng(7).normal(size=(level.shape[1], LINES))
         projected = (level @ self.lines).T
-        self.order = np.argsort(projected, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
-        self.width = 0.6 * projected.std() + 1e-12
+        # Projections are kept as places 1 to GRID - 1 on the lines, which compare much faster.
+        self.start, self.scale = projected.min(), (GRID - 2) / max(np.ptp(projected), 1e-300)
+        self.places = self._place(projected).astype(np.uint16)
+        self.width, self.steps = max(0.6 * projected.std() * self.scale, 1), 0
+        # Scratch memory that all queries use.
+        self.shifted, self.inside, self.rows = np.empty_like(self.places), np.empty(self.places.shape, bool), np.empty_like(self.rounded)
+
+    def _place(self, projected: np.ndarray) -> np.ndarray:
+        return 1 + (projected - self.start) * self.scale
+
+    def _colliding(self, middle: np.ndarray, steps: int) -> np.ndarray:
+        """Whether each vector lies in enough windows, once these are widened so many times."""
+        width = self.width * WIDENING**steps
+        low, high = (np.clip(middle + w, 0, GRID).astype(np.uint16)[:, None] for w in (-width, width))
+        np.subtract(self.places, low, out=self.shifted)  # places below the window wrap round to above it
+        np.less_equal(self.shifted, high - low, out=self.inside)
+        return np.add.reduce(self.inside.view(np.uint8), axis=0, dtype=np.uint8) >= COLLISIONS
 
     def near(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with the query on enough lines, once there are enough of them."""
         n = len(self.vectors)
         enough = min(n, max(PER_NEIGHBOUR * wanted, int(SHARE * n)))
-        middle = (query * (self.longest / np.linalg.norm(query))) @ self.lines[:-1]
-        width = self.width
-        while True:
-            low, high = (np.array([np.searchsorted(at, m + w) for at, m in zip(self.sorted, middle, strict=True)]) for w in (-width, width))
-            if (high - low).sum() >= COLLISIONS * enough:
-                inside = np.concatenate([line[i:j] for line, i, j in zip(self.order, low, high, strict=True)])
-                found = np.flatnonzero(np.bincount(inside, minlength=n) >= COLLISIONS)
-                if len(found) >= enough:
-                    return found
-            width *= WIDENING
+        middle = self._place((query * (self.longest / np.linalg.norm(query))) @ self.lines[:-1])
+        # Wider windows hold more, so the search for the least widening may begin at the last query's.
+        found = self._colliding(middle, self.steps)
+        while np.count_nonzero(found) < enough:
+            self.steps += 1
+            found = self._colliding(middle, self.steps)
+            if np.count_nonzero(found) >= enough:
+                return np.flatnonzero(found)
+        while self.steps and np.count_nonzero(fewer := self._colliding(middle, self.steps - 1)) >= enough:
+            self.steps, found = self.steps - 1, fewer
+        return np.flatnonzero(found)
+
+    def best(self, near: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the vectors `near` that can be among the k with the largest products, and the products.
+
+        Single precision tells which these are, with room for its rounding; products are in double.
+        """
+        if len(near) > k:
+            rows = np.take(self.rounded, near, axis=0, out=self.rows[: len(near)], mode="clip")
+            rough = rows @ (query / np.linalg.norm(query)).astype(np.float32)
+            room = 4 * len(query) * np.finfo(np.float32).eps
+            near = near[rough >= np.partition(rough, -k)[-k] - room]
+        return near, np.einsum("ij,j->i", self.vectors[near], query)
 
 
 def _search(k: int):
@@ -74,7 +103,8 @@ def _search(k: int):
                         break
                     near = block.near(query, k + int((block_ids == query_id).sum()))
                     near = near[block_ids[near] != query_id]
-                    found, scores = np.concatenate([found, block_ids[near]]), np.concatenate([scores, np.einsum("ij,j->i", block.vectors[near], query)])
+                    near, products = block.best(near, query, k)
+                    found, scores = np.concatenate([found, block_ids[near]]), np.concatenate([scores, products])
                     best = np.lexsort((found, -scores))[:k]
                     found, scores = found[best], scores[best]
                 out.append((np.full(len(found), query_id), found, scores))
